@@ -9,8 +9,9 @@ from barsignal.params import ACTION_SCORES, LabelParams, SignalParams
 
 
 def normalise_action(col: Column | str) -> Column:
-    """Lower-case and trim an action text."""
-    return F.lower(F.trim(F.col(col) if isinstance(col, str) else col))
+    """Lower-case an action text and strip surrounding white space."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def action_score(col: Column | str) -> Column:

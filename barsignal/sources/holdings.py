@@ -15,6 +15,7 @@ import html as _html
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barsignal.sources.tables import require_columns
 from barsignal.params import DEFAULT_HOLDINGS
@@ -27,7 +28,7 @@ _HEADER_CELL = r"(?is)<th\b"
 _DATA_CELL = r"(?is)<td\b"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unescape_html(s: pd.Series) -> pd.Series:
     """Decode HTML entities (``&amp;``, ``&#39;``, ...) of short cell texts."""
     return s.map(lambda v: _html.unescape(v) if isinstance(v, str) else v)

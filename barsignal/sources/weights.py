@@ -10,9 +10,15 @@ from barsignal.params import DEFAULT_HOLDINGS
 from barsignal.sources.tables import require_columns
 
 
-def clean_symbol(col: Column | str) -> Column:
+def strip_space(col: Column | str) -> Column:
+    """Remove white space (spaces, tabs, line breaks) around a text."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(c))
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+def clean_symbol(col: Column | str) -> Column:
+    """Upper-case a ticker and strip surrounding white space."""
+    return F.upper(strip_space(col))
 
 
 def normalise_weights(weights: DataFrame) -> DataFrame:

@@ -44,6 +44,8 @@ def spark_frame(df) -> pd.DataFrame:
 
 
 def _plain(v):
+    if hasattr(v, "asDict"):
+        return v.asDict(recursive=True)
     if isinstance(v, np.generic):
         return v.item()
     if isinstance(v, np.ndarray):
