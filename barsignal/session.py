@@ -23,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "barsignal", **conf
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.driver.memory": "8g",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -67,3 +68,18 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Materialise ``df`` to reliable storage so later stages do not recompute its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def _megabytes(text: str) -> int:
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text and text[-1] == "b":
+        text = text[:-1]
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text) / (1024 * 1024))
+
+
+def driver_memory_mb(spark: SparkSession) -> int:
+    """The driver heap named by ``spark.driver.memory`` (1g when unset)."""
+    return _megabytes(spark.conf.get("spark.driver.memory", "1g"))
