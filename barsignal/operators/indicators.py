@@ -47,16 +47,20 @@ def series_frame(
     params: FeatureParams = FeatureParams(),
     block_rows: int = DEFAULT_BLOCK_ROWS,
     bucket_unit: str = "day",
+    order_col: str = "timestamp",
 ) -> DataFrame:
     """Bars with their exact series position ``_pos`` and every derived per-row column.
 
-    Adds ``prev_close``, ``next_close``, ``next_timestamp``, ``tr``, the indicator columns of
+    Rows are ordered by ``order_col`` within each ``keys`` group. Adds ``prev_close``, ``next_close``, ``next_timestamp``, ``tr``, the indicator columns of
     :data:`INDICATOR_COLUMNS` and ``r_next``. Columns a caller does not select are pruned by the
     optimizer, so narrow jobs pay only for the windows they use.
     """
     keys = list(keys)
-    require_columns(bars, [*keys, "timestamp", "open", "high", "low", "close"])
-    positioned = with_positions(bars, keys, ["timestamp"], time_bucket("timestamp", bucket_unit))
+    require_columns(bars, [*keys, order_col, "timestamp", "open", "high", "low", "close"])
+    # Time-ordered series are counted per day; any other order (e.g. list position within a
+    # bounded request) is numbered directly.
+    bucket = time_bucket(order_col, bucket_unit) if order_col == "timestamp" else F.lit(0)
+    positioned = with_positions(bars, keys, [order_col], bucket)
     blocked = with_blocks(positioned, back=params.lookback, ahead=1, block_rows=block_rows)
     w = block_window(keys)
 
