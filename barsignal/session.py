@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +51,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or named
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The stable shared folder: ``spark.checkpoint.dir`` as named (not the per-application
+    subfolder Spark creates inside it), so a restarted application finds earlier state."""
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named.rstrip("/")
+    return checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for written tables, reports and model bundles.
 
@@ -60,7 +68,7 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     """
     base = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not base:
-        base = os.path.join(checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0], "barsignal-output")
+        base = shared_dir(spark) + "/barsignal-output"
     return "/".join([base.rstrip("/"), *parts])
 
 

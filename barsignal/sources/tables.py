@@ -28,3 +28,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` (``<data_dir>/<name>.parquet``) in a UTC session."""
     prepare(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def load_schema(spark: SparkSession, path: str):
+    """The schema of the Parquet data at ``path`` (read from its footers)."""
+    prepare(spark)
+    return spark.read.parquet(path).schema
