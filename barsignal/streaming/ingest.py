@@ -86,10 +86,10 @@ def read_clean_stream_table(spark: SparkSession, sink_path: str) -> DataFrame:
 
 
 def raw_bar_stream(spark: SparkSession, folder: str, table: str = "bars", files_per_trigger: int | None = None) -> DataFrame:
-    """Raw bar files ``<folder>/<table>.parquet`` (a file or a folder of files) as a stream."""
-    from barsignal.sources.tables import load_schema, table_path
-
-    reader = spark.readStream.schema(load_schema(spark, table_path(folder, table)))
+    """Files named ``<table>.parquet`` anywhere under ``folder`` as a stream of raw bar rows."""
+    pattern = f"{table}.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").parquet(folder).schema
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("pathGlobFilter", f"{table}.parquet").option("recursiveFileLookup", "true").parquet(folder)
+    return reader.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").parquet(folder)
