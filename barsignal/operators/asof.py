@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 _STEP = {"hour": "interval 1 hour", "day": "interval 1 day", "week": "interval 7 days"}
 
 
@@ -50,6 +52,9 @@ def asof_fill(
         *[F.col(c).alias(f"_tb{i}") for i, c in enumerate(tie_break)],
     ).withColumn("_c", F.date_trunc(chunk_unit, "_t"))
 
+    # Both inputs are read several times below; materialise them once.
+    inst = inst.persist(StorageLevel.MEMORY_AND_DISK)
+    ev = ev.persist(StorageLevel.MEMORY_AND_DISK)
     last_chunk = inst.select(F.max("_c")).scalar()
     first_chunks = ev.groupBy("_k").agg(F.min("_c").alias("_first"))
     active = first_chunks.select(

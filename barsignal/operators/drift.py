@@ -1,9 +1,9 @@
 """Two-sample Kolmogorov-Smirnov drift test per feature.
 
 The statistic is exact: ``max_x |F_ref(x) - F_cur(x)|`` with equal values grouped. Values are
-counted per (feature, distinct value) with map-side combining, then cut into value buckets from
-approximate quantiles, so the running sums run per (feature, bucket) with bucket offsets from a
-small prefix-sum table instead of one task per feature. The p-value is the asymptotic Kolmogorov
+counted per (feature, distinct value) with map-side combining, then cut into monotone value
+buckets, so the running sums run per (feature, bucket) with bucket offsets from a small
+prefix-sum table instead of one task per feature. The p-value is the asymptotic Kolmogorov
 series with Stephens' small-sample correction, written as a Column expression.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+
 def ks_pvalue(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     """Asymptotic p-value of the two-sample KS statistic ``d`` for sample sizes ``n`` and ``m``."""
     e = (n * m).cast("double") / (n + m).cast("double")
@@ -37,7 +38,7 @@ def ks_drift(
     reference: str = "baseline",
     current: str = "current",
     alpha: float = 0.05,
-    buckets: int = 64,
+    buckets: int = 256,
 ) -> DataFrame:
     """One row per feature: feature, ks_stat, p_value, drift_flag, n_ref, n_cur."""
     spark = rows.sparkSession
@@ -54,16 +55,18 @@ def ks_drift(
     per_value = long.groupBy("feature", "value").agg(F.sum(is_ref).alias("a"), F.sum(is_cur).alias("b"))
     sizes = per_value.groupBy("feature").agg(F.sum("a").alias("n_ref"), F.sum("b").alias("n_cur"))
 
-    qs = [i / buckets for i in range(1, buckets)]
-    bounds = long.groupBy("feature").agg(
-        F.percentile_approx("value", F.array(*[F.lit(q) for q in qs]), 1000).alias("_bounds")
-    )
-    bucketed = per_value.join(bounds, "feature").select(
+    # Value buckets: equal widths on asinh(value), which is monotone and compresses heavy tails,
+    # so bucket numbers follow value order and stay reasonably balanced. Plain arithmetic keeps
+    # the assignment inside generated code.
+    squashed = F.asinh(F.col("value"))
+    ranges = per_value.groupBy("feature").agg(F.min(squashed).alias("_lo"), F.max(squashed).alias("_hi"))
+    bucketed = per_value.join(ranges, "feature").select(
         "feature",
         "value",
         "a",
         "b",
-        F.size(F.filter("_bounds", lambda x: x < F.col("value"))).alias("_bk"),
+        F.when(F.col("_hi") > F.col("_lo"), F.width_bucket(squashed, F.col("_lo"), F.col("_hi"), F.lit(buckets)))
+        .otherwise(F.lit(0)).alias("_bk"),
     )
     per_bucket = bucketed.groupBy("feature", "_bk").agg(F.sum("a").alias("_ba"), F.sum("b").alias("_bb"))
     before = Window.partitionBy("feature").orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)

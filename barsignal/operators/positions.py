@@ -28,8 +28,13 @@ DEFAULT_BLOCK_ROWS = 1 << 20
 
 
 def time_bucket(ts: str, unit: str = "day") -> Column:
-    """A bucket that never decreases as ``ts`` grows."""
-    return F.date_trunc(unit, F.col(ts))
+    """A bucket that never decreases as ``ts`` grows.
+
+    It is written as a non-nullable expression: otherwise the optimizer infers a null test on
+    only one side of the offsets join, the two reads of the input stop being identical, and the
+    shuffle feeding both is run twice instead of reused.
+    """
+    return F.coalesce(F.date_trunc(unit, F.col(ts)), F.lit(0).cast("timestamp"))
 
 
 def with_positions(

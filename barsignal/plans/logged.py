@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsignal.functions.actions import (
     action_score,
+    label_action,
     index_signal,
     normalise_action,
     stance_confidence,
@@ -17,10 +18,9 @@ from barsignal.functions.actions import (
 from barsignal.operators.asof import asof_fill
 from barsignal.operators.metrics import classification_report as report_from_pairs
 from barsignal.operators.metrics import macro_scores
+from barsignal.operators.indicators import SERIES_KEYS, series_frame
 from barsignal.params import LabelParams, SignalParams
 from barsignal.plans.market import clean
-from barsignal.operators.indicators import SERIES_KEYS, series_frame
-from barsignal.functions.actions import label_action
 from barsignal.sources.predictions import kept_per_bar, newest_per_symbol
 from barsignal.sources.tables import load
 from barsignal.sources.weights import normalise_weights

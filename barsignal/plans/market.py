@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsignal.functions.actions import label_action, rule_action
+from barsignal.functions.actions import label_action, label_action_dynamic, rule_action
 from barsignal.functions.timecols import nan_to_null, outside_hours, plus_interval
 from barsignal.operators.indicators import SERIES_KEYS, feature_frame as _feature_frame, series_frame
 from barsignal.operators.positions import POS
@@ -162,8 +162,6 @@ def labelled_rows(
     if t1 is None:
         action = label_action("r_next", labels)
     else:
-        from barsignal.functions.actions import label_action_dynamic
-
         action = label_action_dynamic("r_next", F.lit(t1) if isinstance(t1, float) else t1,
                                       F.lit(t2) if isinstance(t2, float) else t2)
     rows = rows.withColumn("action", action)

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignal.models.bundle import Bundle, bundle_exists, bundle_metadata, decode, feature_array, load_bundle, save_bundle
@@ -43,7 +43,7 @@ class TrainingSet:
 
 
 _TRAINING_SETS: dict = {}
-ROWS_PER_PARTITION = 50_000
+ROWS_PER_PARTITION = 2_000
 
 
 def data_key(data_dir: str) -> str:
@@ -59,9 +59,10 @@ def training_set(spark: SparkSession, data_dir: str, run: RunParams = RunParams(
     split = chronological_split(p.rows, run.test_ratio).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = vocabulary_of(split.filter(F.col("part") == "train"))
     n_rows = split.count()
-    # MLlib runs many small jobs per fit; partitions of ~ROWS_PER_PARTITION rows keep each job's
-    # task count proportional to the data instead of to the shuffle setting.
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    # MLlib runs many small jobs per fit, so tiny training sets stay in few partitions; larger
+    # ones use every core, because tree learners split nodes on the reduce side of each pass and
+    # that work divides by the number of partitions.
+    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_PARTITION)))
     data = split.select(
         "symbol", "timestamp", "part", F.col("action").alias("label"),
         array_to_vector(feature_array(vocab)).alias("features"), label_index("action"),

@@ -6,7 +6,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsignal.functions.actions import index_signal
 from barsignal.functions.timecols import plus_interval
 from barsignal.models.bundle import Bundle
 from barsignal.operators.asof import asof_fill
@@ -28,11 +27,11 @@ LATEST_FIELDS = ("timestamp", *FEATURE_COLUMNS)
 def scorable_rows(bars: DataFrame, bundle: Bundle, keys=("symbol", "interval"), order: str = "timestamp",
                   params: FeatureParams = FeatureParams()) -> DataFrame:
     """Labelled rows (bundle thresholds) with the time the next bar makes them usable."""
-    sf = series_frame(bars, list(keys), params, order_col=order)
     t1, t2 = float(bundle.meta["t1"]), float(bundle.meta["t2"])
-    rows = sf.filter(F.col(POS) > params.warmup).filter(
-        F.col("r_next").isNotNull() & (F.lit(t1) > 0) & (F.lit(t2) > F.lit(t1))
-    )
+    if not 0 < t1 < t2:
+        raise ValueError(f"bundle label thresholds need 0 < t1 < t2, got {t1}, {t2}")
+    sf = series_frame(bars, list(keys), params, order_col=order)
+    rows = sf.filter((F.col(POS) > params.warmup) & F.col("r_next").isNotNull())
     return rows.dropna(subset=list(FEATURE_COLUMNS))
 
 

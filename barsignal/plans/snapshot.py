@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignal.functions.actions import index_signal, rule_action, stance_of_score
+from barsignal.functions.actions import rule_action, stance_of_score
 from barsignal.operators.asof import asof_fill
 from barsignal.params import SignalParams
 from barsignal.plans.logged import signal_series, weighted_rows, with_totals

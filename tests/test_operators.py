@@ -6,7 +6,6 @@ import random
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from barsignal.operators.asof import asof_fill
 from barsignal.operators.indicators import feature_frame, series_frame

@@ -1,14 +1,11 @@
 """Request validation and holdings extraction against plain-Python re-implementations."""
 
 import datetime as dt
-import html
 import json
 import os
 from html.parser import HTMLParser
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from barsignal.params import DEFAULT_HOLDINGS
 from barsignal.sources.holdings import parse_holdings, weights_per_page
