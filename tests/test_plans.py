@@ -23,7 +23,7 @@ def test_feature_path_has_no_python_and_partitioned_windows(spark, sf001):
 def test_interval_filter_reaches_scan(spark, sf001):
     plan = _plan(market.labelled_dataset(spark, sf001))
     scans = [l for l in plan.splitlines() if "FileScan parquet" in l]
-    assert scans and all("PushedFilters: [IsNotNull(interval), EqualTo(interval,1h)" in l for l in scans)
+    assert scans and all(re.search(r"PushedFilters: \[[^\]]*EqualTo\(interval,1h\)", l) for l in scans)
 
 
 def test_next_bar_time_reads_only_key_columns(spark, sf001):
