@@ -11,3 +11,17 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so the Python helpers inside Spark tasks (entity
+    decoding, random features, the streaming indicator state) run on executors that do not have
+    the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignal.plans.modelling import champion_bundle, data_key
-from barsignal.session import output_dir, shared_dir
+from barsignal.session import output_dir
 from barsignal.sources.tables import load
 from barsignal.sources.weights import normalise_weights, universe
 from barsignal.streaming.indicators import incremental_indicators
@@ -20,7 +20,8 @@ from barsignal.streaming.signal import read_signal_table, start_hourly_signal
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     key = data_key(data_dir)
-    return output_dir(spark, "streams", key, name), f"{shared_dir(spark)}/barsignal-streams/{key}/{name}"
+    # The checkpoint lives beside its output, so the two always move (and restart) together.
+    return output_dir(spark, "streams", key, name), output_dir(spark, "streams", key, f"{name}_checkpoint")
 
 
 def run_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
