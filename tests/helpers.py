@@ -1,4 +1,4 @@
-"""Test helpers: DuckDB reference SQL and tolerant DataFrame comparison."""
+"""Test helpers: DuckDB SQL of each job's result and tolerant DataFrame comparison."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = ("bars", "weights", "holdings_pages", "bar_requests", "feature_requests", "prediction_log")
 
 
-def reference_sql(module: str, name: str) -> str:
+def job_sql(module: str, name: str) -> str:
     return resources.files(module).joinpath(f"{name}.sql").read_text()
 
 

@@ -1,4 +1,4 @@
-"""Model contract: probabilities over five classes sum to one, a separable set is learned,
+"""Model interface: probabilities over five classes sum to one, a separable set is learned,
 save / load scores identically, an unseen symbol and an absent class work."""
 
 import os
@@ -32,7 +32,7 @@ def separable(spark):
 
 
 @pytest.mark.parametrize("name", ["logreg", "rf", "et", "gb", "hgbt", "mlp", "svc"])
-def test_candidate_contract(spark, separable, name):
+def test_candidate_interface(spark, separable, name):
     model = fit_candidate(name, separable, FAST)
     out = model.probabilities(separable).select("action", "probs", "features")
     action, conf, _ = decode(F.col("probs"))

@@ -1,7 +1,7 @@
 """The stream ingest job, run over the stored bar table, agrees with DuckDB SQL."""
 
 import pytest
-from helpers import assert_frames_match, duckdb_frame, reference_sql, spark_frame
+from helpers import assert_frames_match, duckdb_frame, job_sql, spark_frame
 
 from barsignal.plans import streams
 
@@ -10,5 +10,5 @@ from barsignal.plans import streams
 def test_stream_bar_ingest_matches_sql(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     actual = spark_frame(streams.stream_bar_ingest(spark, data_dir))
-    expected = duckdb_frame(data_dir, reference_sql("barsignal.plans", "stream_bar_ingest"))
+    expected = duckdb_frame(data_dir, job_sql("barsignal.plans", "stream_bar_ingest"))
     assert_frames_match(actual, expected, key=("symbol", "interval", "timestamp"), tol=1e-12)
