@@ -69,19 +69,22 @@ class CandidateSettings:
 
 
 def settings_for(spark: SparkSession, base: CandidateSettings | None = None) -> CandidateSettings:
-    """Candidate settings sized to the driver heap: larger tree-statistics buffers (fewer passes
-    over the data per tree) and more concurrent fits when memory allows."""
+    """Candidate settings sized to the driver heap.
+
+    With 4 GB or more: larger tree-statistics buffers (fewer passes per tree) and concurrent fits.
+    Below that, fits run one at a time and forests are capped at depth 12, because fitted MLlib
+    trees are held (and shipped to scoring tasks) as node objects, and two depth-30 forests with
+    one row per leaf do not fit in a 1 GB heap.
+    """
     from dataclasses import replace
 
     from barsignal.session import driver_memory_mb
 
     base = base or CandidateSettings()
     heap = driver_memory_mb(spark)
-    return replace(
-        base,
-        tree_memory_mb=int(min(2048, max(256, heap // 8))),
-        parallel_fits=5 if heap >= 4096 else 2,
-    )
+    if heap < 4096:
+        return replace(base, tree_memory_mb=256, parallel_fits=1, max_depth=min(base.max_depth, 12))
+    return replace(base, tree_memory_mb=int(min(2048, heap // 8)), parallel_fits=5)
 
 
 def label_index(action: Column | str) -> Column:

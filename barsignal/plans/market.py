@@ -19,7 +19,7 @@ from barsignal.params import (
     LabelParams,
     SessionParams,
 )
-from barsignal.session import output_dir
+from barsignal.session import folder_key, output_dir
 from barsignal.sources import bars as bar_source
 from barsignal.sources.tables import load
 
@@ -37,7 +37,7 @@ def bar_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None)
     """Load raw bars into the clean table (one current bar per key, session hours, complete rows)
     and write it partitioned by interval and symbol, replacing only the partitions present."""
     cleaned = clean(spark, data_dir)
-    path = out_path or output_dir(spark, "clean_bars")
+    path = out_path or output_dir(spark, "tables", folder_key(data_dir), "clean_bars")
     bar_source.write_clean_bars(cleaned, path)
     return cleaned
 

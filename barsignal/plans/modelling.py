@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +25,7 @@ from barsignal.operators.metrics import macro_scores
 from barsignal.operators.splits import chronological_split
 from barsignal.params import RunParams
 from barsignal.plans.training import Pooled, pooled, vocabulary_of
-from barsignal.session import output_dir
+from barsignal.session import folder_key, output_dir
 
 
 @dataclass
@@ -47,7 +46,7 @@ ROWS_PER_PARTITION = 2_000
 
 
 def data_key(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return folder_key(data_dir)
 
 
 def training_set(spark: SparkSession, data_dir: str, run: RunParams = RunParams()) -> TrainingSet:
@@ -87,7 +86,7 @@ def fit_all(ts: TrainingSet, names=CANDIDATE_NAMES, settings: CandidateSettings
     them side by side keeps the executors busy. Concurrency follows the driver heap."""
     settings = settings or settings_for(ts.train.sparkSession)
     missing = [n for n in names if n not in ts.fitted]
-    workers = max(1, min(len(missing), 7 if settings.parallel_fits >= 5 else 2))
+    workers = max(1, min(len(missing), 7 if settings.parallel_fits >= 5 else settings.parallel_fits))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         for name, model in zip(missing, pool.map(lambda n: fit_candidate(n, ts.train, settings), missing)):
             ts.fitted[name] = model

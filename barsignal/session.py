@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +75,11 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def folder_key(data_dir: str) -> str:
+    """A short stable key naming the outputs derived from one input folder."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Materialise ``df`` to reliable storage so later stages do not recompute its lineage."""
     checkpoint_dir(df.sparkSession)
