@@ -39,6 +39,7 @@ class TrainingSet:
     n_train: int
     n_test: int
     fitted: dict = field(default_factory=dict)
+    kept: list = field(default_factory=list)
 
 
 _TRAINING_SETS: dict = {}
@@ -130,7 +131,10 @@ fit_rbf_svc = _fit_job("svc")
 
 
 def leaderboard(ts: TrainingSet, models: dict) -> DataFrame:
-    """model, position, f1_macro, acc, n_test of every candidate on the test rows."""
+    """model, position, f1_macro, acc, n_test of every candidate on the test rows.
+
+    The per-model test predictions are kept in memory / disk until the caller has written the
+    board; :func:`release` frees them."""
     parts = []
     for position, name in enumerate(models, start=1):
         # Each model's test predictions are small; keeping them stops the seven scoring plans
@@ -140,6 +144,7 @@ def leaderboard(ts: TrainingSet, models: dict) -> DataFrame:
         ).persist(StorageLevel.MEMORY_AND_DISK)
         preds.count()
         parts.append(preds)
+    ts.kept.extend(parts)
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -149,6 +154,12 @@ def leaderboard(ts: TrainingSet, models: dict) -> DataFrame:
     )
 
 
+def release(ts: TrainingSet) -> None:
+    """Unpersist the test predictions kept while a leaderboard was computed."""
+    while ts.kept:
+        ts.kept.pop().unpersist()
+
+
 def pick_champion(board: DataFrame) -> DataFrame:
     """The best row by macro F1, then accuracy, then position (null metrics last)."""
     order = [F.desc_nulls_last("f1_macro"), F.desc_nulls_last("acc"), F.asc("position")]
@@ -161,6 +172,7 @@ def candidate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     board = leaderboard(ts, fit_all(ts))
     path = output_dir(spark, "reports", data_key(data_dir), "leaderboard")
     board.write.mode("overwrite").parquet(path)
+    release(ts)
     return spark.read.parquet(path)
 
 
@@ -188,6 +200,7 @@ def train(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) ->
     models = fit_all(ts)
     board_path = output_dir(spark, "reports", data_key(data_dir), "leaderboard")
     leaderboard(ts, models).write.mode("overwrite").parquet(board_path)
+    release(ts)
     board = spark.read.parquet(board_path)
     champion = pick_champion(board).first()["model"]
     path = bundle_dir or bundle_path(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsignal.functions.actions import rule_action, stance_of_score
 from barsignal.operators.asof import asof_fill
+from barsignal.operators.positions import time_bucket, with_positions
 from barsignal.params import SignalParams
 from barsignal.plans.logged import signal_series, weighted_rows, with_totals
 from barsignal.plans.market import change_frame, clean, quotes
@@ -35,3 +36,18 @@ def rule_based_backtest(spark: SparkSession, data_dir: str, params: SignalParams
     aligned = asof_fill(timeline, acts, "symbol", "timestamp", ["action", "confidence"])
     series = signal_series(aligned, weights, params=params, with_predictions=False)
     return series.select(F.col("t").alias("timestamp"), "wss", "num_symbols", "signal")
+
+
+def signal_changes(spark: SparkSession, data_dir: str, params: SignalParams = SignalParams()) -> DataFrame:
+    """Instants where the model-free backtested index signal switches (BUY, SELL, HOLD), with the
+    signal before and after. The first instant of the series counts as a change from nothing.
+
+    Instants are numbered exactly (per-day counts and prefix sums) and each is joined to the one
+    numbered before it, so no window spans the whole series.
+    """
+    series = rule_based_backtest(spark, data_dir, params).select("timestamp", "wss", "signal")
+    numbered = with_positions(series, [], ["timestamp"], time_bucket("timestamp"), pos_col="_n")
+    previous = numbered.select((F.col("_n") + 1).alias("_n"), F.col("signal").alias("previous_signal"))
+    joined = numbered.join(previous, "_n", "left")
+    changed = joined.filter(F.col("previous_signal").isNull() | (F.col("previous_signal") != F.col("signal")))
+    return changed.select("timestamp", "previous_signal", "signal", "wss")
