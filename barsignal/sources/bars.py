@@ -61,8 +61,14 @@ def clean_bars(
     intervals: Iterable[str] | None = None,
     symbols: Iterable[str] | None = None,
 ) -> DataFrame:
-    """The clean bar table: latest copy per key, session hours only, complete rows only."""
-    require_columns(raw, RAW_BAR_COLUMNS)
+    """The clean bar table: latest copy per key, session hours only, complete rows only.
+
+    Fails, listing them, when any of the eight bar columns is missing. Without ``ingested_at``
+    all copies of a key count as arriving together.
+    """
+    require_columns(raw, BAR_COLUMNS)
+    if "ingested_at" not in raw.columns:
+        raw = raw.withColumn("ingested_at", F.lit(0).cast("timestamp"))
     raw = select_bars(raw, intervals, symbols)
     return complete_rows(latest_copies(session_filter(raw, session)))
 

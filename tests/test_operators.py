@@ -175,3 +175,13 @@ def test_signal_thresholds_inclusive(spark):
     assert got[1] == ("SELL /NQ", "HOLD /NQ")
     assert got[2] == ("HOLD", "HOLD /NQ")
     assert got[3] == ("BUY /NQ", "HOLD /NQ")
+
+
+def test_missing_bar_columns_are_listed(spark):
+    import pytest
+
+    from barsignal.sources.tables import MissingColumnsError
+
+    raw = spark.createDataFrame([("S", "1h", dt.datetime(2026, 3, 2, 15), 1.0)], "symbol string, interval string, timestamp timestamp, open double")
+    with pytest.raises(MissingColumnsError, match="high, low, close, volume"):
+        clean_bars(raw)
