@@ -87,3 +87,34 @@ def write_clean_bars(clean: DataFrame, path: str) -> None:
         .partitionBy("interval", "symbol")
         .parquet(path)
     )
+
+
+def read_bar_files(spark, folder: str, interval: str = "1h", ingested_at=None) -> DataFrame:
+    """Bars from per-symbol CSV files named ``<SYMBOL>_<interval>.csv`` under ``folder``.
+
+    The symbol comes from the file name and the interval from the argument. Columns are read as
+    text and picked by (lower-cased) header name. Spark binds CSV columns by position across
+    files, so every file's header is checked against the first one (``enforceSchema`` off): a
+    file with another header fails loudly instead of loading shifted columns. Times without a
+    zone are UTC; unparseable values become NULL. Missing bar columns fail before any job runs.
+    ``ingested_at`` defaults to the file's modification time.
+    """
+    raw = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
+        .option("pathGlobFilter", f"*_{interval}.csv")
+        .option("recursiveFileLookup", True)
+        .csv(folder)
+        .select("*", "_metadata.file_name", "_metadata.file_modification_time")
+    )
+    names = {c.strip().lower(): c for c in raw.columns}
+    needed = ["timestamp", "open", "high", "low", "close", "volume"]
+    require_columns(raw.toDF(*[c.strip().lower() for c in raw.columns]), needed)
+    arrived = F.col("file_modification_time") if ingested_at is None else F.lit(ingested_at).cast("timestamp")
+    return raw.select(
+        F.regexp_extract("file_name", rf"^(.+)_{interval}\.csv$", 1).alias("symbol"),
+        F.lit(interval).alias("interval"),
+        F.try_to_timestamp(F.col(f"`{names['timestamp']}`")).alias("timestamp"),
+        *[F.col(f"`{names[c]}`").try_cast("double").alias(c) for c in PRICE_COLUMNS],
+        arrived.alias("ingested_at"),
+    )

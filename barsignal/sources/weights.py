@@ -65,3 +65,21 @@ def default_holdings(spark: SparkSession, holdings=DEFAULT_HOLDINGS) -> DataFram
     )
     rows = [(i + 1, s, float(w)) for i, (s, w) in enumerate(holdings)]
     return spark.createDataFrame(rows, schema)
+
+
+def read_weights_file(spark: SparkSession, path: str) -> DataFrame:
+    """A ``symbol, weight`` CSV weights file as the weights table: line_no follows file order.
+
+    ``symbol`` is required; a missing or unparseable weight is NULL. Line numbers come from a
+    row index over the file, which is small (one line per holding).
+    """
+    raw = spark.read.option("header", True).csv(path)
+    lowered = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    require_columns(lowered, ["symbol"])
+    weight = F.col("weight").try_cast("double") if "weight" in lowered.columns else F.lit(None).cast("double")
+    indexed = lowered.withColumn("_i", F.monotonically_increasing_id())
+    return indexed.select(
+        F.row_number().over(Window.orderBy("_i")).cast("long").alias("line_no"),
+        "symbol",
+        weight.alias("weight"),
+    )
