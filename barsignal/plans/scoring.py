@@ -73,10 +73,10 @@ def index_signal_now(spark: SparkSession, data_dir: str, bundle: Bundle | None =
 
 
 def signal_backtest(spark: SparkSession, data_dir: str, params: SignalParams = SignalParams(),
-                    run: RunParams = RunParams()) -> DataFrame:
+                    run: RunParams = RunParams(), bundle: Bundle | None = None) -> DataFrame:
     """The index signal at every past instant of the anchor timeline, each symbol contributing
     its latest row usable then (in-sample: training rows are scored too)."""
-    bundle = champion_bundle(spark, data_dir)
+    bundle = bundle or champion_bundle(spark, data_dir)
     weights = normalise_weights(load(spark, data_dir, "weights"))
     uni = universe(load(spark, data_dir, "weights"), run.max_symbols)
     symbols = [r["symbol"] for r in uni.collect()]
