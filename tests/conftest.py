@@ -6,7 +6,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from barsignal.session import OUTPUT_DIR_KEY, build_session  # noqa: E402
+from barsignal.session import OUTPUT_DIR_KEY, build_session
 
 
 @pytest.fixture(scope="session")
