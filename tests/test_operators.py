@@ -18,6 +18,7 @@ BAR_SCHEMA = "symbol string, interval string, timestamp timestamp, open double,
 
 
 def _random_bars(spark, n_symbols=3, n=120, seed=7):
+    # Made-up random-walk bars for the test, with irregular gaps between bars.
     rng = random.Random(seed)
     rows = []
     start = dt.datetime(2026, 1, 5, 14, 30)
@@ -48,6 +49,7 @@ def test_positions_are_exact_across_days(spark):
 
 
 def test_ramp_hand_values(spark):
+    # A made-up price ramp whose indicator values can be worked out by hand.
     rows = []
     t0 = dt.datetime(2026, 3, 2, 14, 30)
     for i in range(25):
