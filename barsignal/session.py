@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,13 +44,19 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster; a private one only when none is set."""
+    """The shared checkpoint folder named by the cluster.
+
+    Without ``spark.checkpoint.dir`` a private folder is made, but only for a local master: on a
+    cluster each executor would write to its own disk.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not named:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         named = tempfile.mkdtemp(prefix="barsignal-ckpt-")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir() or named
@@ -76,14 +84,27 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def folder_key(data_dir: str) -> str:
-    """A short stable key naming the outputs derived from one input folder."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """A short stable key naming the outputs derived from one input folder.
+
+    Local paths are made absolute; a URI such as ``s3://bucket/tables`` is taken as it stands, so
+    the key does not depend on the folder the application starts in.
+    """
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", data_dir):
+        where = data_dir.rstrip("/").removeprefix("file://").removeprefix("file:")
+    else:
+        where = os.path.abspath(data_dir)
+    return hashlib.sha1(where.encode()).hexdigest()[:12]
+
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return it as read back.
 
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Materialise ``df`` to reliable storage so later stages do not recompute its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    Later steps then neither recompute it nor depend on the executors that made it, and the rows
+    keep their values even where ``df`` itself depends on how its input was partitioned.
+    """
+    path = f"{shared_dir(df.sparkSession)}/barsignal-steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _megabytes(text: str) -> int:
