@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def likeness(left: Column, right: Column) -> Column:
 
     @F.arrow_udf("double")
     def scores(a: pa.Array, b: pa.Array) -> pa.Array:
-        known = pa.compute.and_(a.is_valid(), b.is_valid())
+        known = pc.and_(a.is_valid(), b.is_valid())
         raw = [
             np.frombuffer(bytes.fromhex("".join(x.filter(known).to_pylist())), np.uint8).reshape(-1, BUCKETS // 4 + 1)
             for x in (a, b)

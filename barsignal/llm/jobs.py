@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignal.llm import packing, shards
+from barsignal.llm import mixture, near_duplicates, packing, quality, secret_scan, shards
 from barsignal.sources.tables import load
 
 SHARDS = 24
+GOOD = 0.7
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +41,52 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels that models may learn from; a quarter, by a checksum of the id, is held out."""
+    return labels.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 != 2)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from a model fitted to the labels that are not held out."""
+    docs = load(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, training_labels(load(spark, data_dir, "labels")))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords, access keys, long hexadecimal or other random strings."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.with_secret_spans(docs, secret_scan.structure_thresholds(docs)).select("doc_id", "secret_spans")
+    names = F.array(*(F.lit(kind) for kind in secret_scan.KINDS))
+    count = lambda kind: F.size(F.filter("secret_spans", lambda s: s["kind"] == kind)).cast("long")
+    written = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
+    )
+    base = F.filter("secret_spans", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secret_spans")).alias("spans"),
+    )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability in a sample that balances sources, languages and topics.
+
+    Four bytes of text count as one token.
+    """
+    docs = load(spark, data_dir, "documents")
+    tokens = F.ceil(F.octet_length("text") / 4)
+    docs = docs.withColumns({"topic": mixture.kind_of_writing(F.col("text")), "tokens": tokens})
+    margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("topic")}
+    return mixture.with_sampling(docs, margins, F.col("tokens")).select(
+        "doc_id", "source", "lang", "topic", "tokens", "sampling_probability", "sampled"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word runs."""
+    return near_duplicates.near_duplicate_groups(load(spark, data_dir, "documents"), width=3, percent=90)

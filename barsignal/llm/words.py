@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 _SPACES = [0x20, *range(0x09, 0x0E)]
@@ -28,9 +29,9 @@ def _byte_values() -> np.ndarray:
     return values
 
 
-def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Cut a batch into row ranges of about ``most`` text bytes, so that memory stays bounded."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut texts into row ranges of about ``most`` bytes, so that memory stays bounded."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(sizes):
@@ -40,17 +41,19 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
         start = stop
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and the index of each row's first word.
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` in order, the index of each row's first word, and the words'
+    lengths in bytes.
 
     Words are runs of anything but ASCII white space, with A-Z taken as a-z. The second array has
     one entry more than there are rows. A null text has no words.
     """
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    nothing = np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.int64)
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     raw = texts.buffers()
     offsets = np.frombuffer(raw[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or offsets[0] == offsets[-1]:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return nothing
     data = np.frombuffer(raw[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     values = _byte_values()[data]
@@ -61,7 +64,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[edges] = inside[edges]
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return nothing
     base, inverse = np.uint64(0xD6E8FEB86659FD93), np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
     powers = np.full(len(data), base)
     powers[0] = 1
@@ -71,7 +74,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     undo[0] = 1
     np.multiply.accumulate(undo, out=undo)
     hashes = mix(np.add.reduceat(values, starts) * undo[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes, np.searchsorted(starts, offsets), np.add.reduceat(inside, starts, dtype=np.int64)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
