@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignal.llm import mixture, near_duplicates, packing, quality, secret_scan, shards
+from barsignal.llm import language_model, mixture, near_duplicates, nearest, packing, passages, quality, secret_scan, shards
 from barsignal.sources.tables import load
 
 SHARDS = 24
@@ -90,3 +90,24 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word runs."""
     return near_duplicates.near_duplicate_groups(load(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model of all the others."""
+    return language_model.backoff_scores(load(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner products in 1/256 steps."""
+    vectors = load(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("scaled"),
+        F.transform("embedding", lambda x: x.cast("double")).alias("raw"), (F.col("vec_id") % 50 == 0).alias("is_query"),
+    )
+    finite = "not exists(raw, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    vectors = vectors.where(finite).select("vec_id", F.col("scaled").alias("vector"), "is_query")
+    return nearest.largest_inner_products(vectors, 5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that a document shares, nearly word for word, with another."""
+    return passages.repeated_passages(load(spark, data_dir, "documents"))
