@@ -16,8 +16,9 @@ from barsignal.llm.words import mix, text_slices, word_hashes
 #: Slots of the hashed count table that every task holds: half for words, half for word pairs.
 SLOTS = 1 << 20
 CHUNKS = 64
-#: Pairs above this share of all words are counted in the table alone.
-FREQUENT = 1 / 8192
+#: Pairs that are more frequent than both of these, as a count and as a share of all words, are
+#: counted in the table alone.
+FREQUENT, FREQUENT_SHARE = 1_000, 1 / 8192
 #: Occurrences of pairs that one task counts.
 BUCKET_PAIRS = 2_000_000
 BACKOFF = 0.4
@@ -145,7 +146,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
                 second, hashes = _pairs(words, opening)
                 context = np.log(np.maximum(counts[_slot(words[second - 1])], 1))
                 often = counts[SLOTS // 2 + _slot(hashes)]
-                frequent = often > total * FREQUENT
+                frequent = often > max(FREQUENT, total * FREQUENT_SHARE)
                 texts = np.empty(size, TEXT)
                 texts["id"], texts["words"] = ids[start:stop], np.bincount(row, minlength=size)
                 texts["known"] = np.bincount(row[opening], share[opening], size) - np.bincount(row[second], context, size)

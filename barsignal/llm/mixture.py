@@ -24,7 +24,7 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], round
         worst = 0.0
         for margin, target in enumerate(targets):
             now = np.bincount(cells[:, margin], fitted, len(target))
-            factor = np.divide(target, now, out=np.ones_like(now), where=now > 0)
+            factor = np.divide(target, now, out=np.ones(len(target)), where=now > 0)
             fitted = fitted * factor[cells[:, margin]]
             worst = max(worst, np.abs(factor - 1).max(initial=0))
         if worst < close:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignal.llm.components import connected_components
+from barsignal.llm.id_filter import possibly_in
 from barsignal.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from barsignal.session import stored
 
@@ -190,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(raw, pa.binary())], ["rep", "shingles"])
 
     wanted = possible.select(F.col("rep").alias("doc_id")).distinct()
-    texts = source.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = possibly_in(source, wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     links = possible.join(texts.mapInArrow(shingled, "rep long, shingles binary"), "rep")
     links = links.groupBy("group").applyInArrow(_linked(percent), "a long, b long")
     roots = connected_components(links)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsignal.llm.id_filter import possibly_in
 from barsignal.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from barsignal.session import stored
 
@@ -18,7 +19,7 @@ WINDOW = 10
 #: Words added on both sides of a chain before it is aligned.
 MARGIN = WINDOW + SEED_WORDS
 #: What a skipped word costs in a chain, against 1 for each word of a matching seed.
-GAP = 0.25
+GAP = 0.1
 
 
 def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +176,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> D
                 spans.append(words[max(0, start - MARGIN) : end + MARGIN].tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(spans, pa.binary())], ["doc_id", "start", "end", "words"])
 
-    texts = source.join(sides.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = sides.select("doc_id").distinct()
+    texts = possibly_in(source, wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     words = stored(sides.join(texts, "doc_id").select("doc_id", "start", "end", "text")
                    .mapInArrow(cut, "doc_id long, start long, end long, words binary"), "passages")
     mine = words.toDF("doc_id", "a0", "a1", "words")
