@@ -55,8 +55,8 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def chains(here: np.ndarray, there: np.ndarray, least: int) -> list[tuple[int, int, int, int]]:
-    """Runs of matches that go forward in both texts, as (start, end, other start, other end).
+def chains(here: np.ndarray, there: np.ndarray, least: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Runs of matches that go forward in both texts, as their positions in each.
 
     A chain scores the words its seeds match less the cost of gaps. The best chain that ends in a
     match extends the best one to its left in both texts, which a Fenwick tree of prefix maxima over
@@ -87,44 +87,52 @@ def chains(here: np.ndarray, there: np.ndarray, least: int) -> list[tuple[int, i
             tree[at] = max(tree[at], entry)
             at += at & -at
     used, out = np.zeros(len(here), bool), []
-    for i in np.argsort(-score, kind="stable"):
-        end = last = i
+    for last in np.argsort(-score, kind="stable"):
+        path = []
         while last >= 0 and not used[last]:
-            used[last], start, last = True, last, before[last]
-            if last < 0 or used[last]:
-                span = (int(here[start]), int(here[end]) + SEED_WORDS, int(there[start]), int(there[end]) + SEED_WORDS)
-                if span[1] - span[0] + 2 * MARGIN >= least and start != end:
-                    out.append(span)
+            used[last] = True
+            path.append(last)
+            last = before[last]
+        if len(path) > 1 and here[path[0]] - here[path[-1]] + SEED_WORDS + 2 * MARGIN >= least:
+            out.append((here[path[::-1]], there[path[::-1]]))
     return out
 
 
-def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, float]:
-    """Best local alignment of two runs of words: both spans and the share of equal words in them.
+def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """How many leading words to add, and how many of them are equal: equal words gain what others cost."""
+    n = min(len(a), len(b), MARGIN)
+    same = a[:n] == b[:n]
+    gain = np.cumsum(np.where(same, 1, -1))
+    taken = int(gain.argmax()) + 1 if n and gain.max() > 0 else 0
+    return taken, int(same[:taken].sum())
 
-    Equal words score 1, all else -1. Each row is computed at once; gaps along it are a running
-    maximum.
+
+def align(a: np.ndarray, b: np.ndarray, here: np.ndarray, there: np.ndarray) -> tuple[int, int, int, int, float]:
+    """Align two runs of words along a chain of seeds: both spans and the share of equal words.
+
+    Between seeds at the same distance words are compared one to one. Where words were inserted or
+    removed, those next to the seeds on either side are. Both ends are extended as long as that
+    gains more equal words than others.
     """
-    steps = np.arange(len(b) + 1)
-    row, origin, hits = np.zeros(len(b) + 1), np.stack([np.zeros(len(b) + 1, int), steps]), np.zeros(len(b) + 1, int)
-    best = (0.0, 0, 0, 0, 0, 0)
-    for i, word in enumerate(a, 1):
-        same = b == word
-        diagonal, down = row[:-1] + np.where(same, 1, -1), row[1:] - 1
-        through = diagonal >= down
-        value = np.append(0.0, np.where(through, diagonal, down))
-        start = np.column_stack([[i, 0], np.where(through, origin[:, :-1], origin[:, 1:])])
-        equal = np.append(0, np.where(through, hits[:-1] + same, hits[1:]))
-        fresh = value <= 0
-        value[fresh], equal[fresh] = 0, 0
-        start[0][fresh], start[1][fresh] = i, steps[fresh]
-        raised = value + steps
-        source = np.maximum.accumulate(np.where(raised == np.maximum.accumulate(raised), steps, 0))
-        row, origin, hits = raised[source] - steps, start[:, source], equal[source]
-        end = int(row.argmax())
-        if row[end] > best[0]:
-            best = (row[end], int(origin[0][end]), i, int(origin[1][end]), end, int(hits[end]))
-    _, a0, a1, b0, b1, equal = best
-    return a0, a1, b0, b1, equal / max(a1 - a0, b1 - b0, 1)
+    shift = there - here
+    before, equal = _extend(a[: here[0]][::-1], b[: there[0]][::-1])
+    i, j = int(here[0]), int(there[0])
+    start = i - before, j - before
+    for run in np.split(np.arange(len(here)), np.flatnonzero(np.diff(shift)) + 1):
+        d, end = int(shift[run[0]]), int(here[run[-1]]) + SEED_WORDS
+        x = max(int(here[run[0]]), i, j - d)
+        if x >= end:
+            continue
+        n = min(x - i, x + d - j)
+        if n:
+            left, right = a[i : i + n] == b[j : j + n], a[x - n : x] == b[x + d - n : x + d]
+            prefix, suffix = (n if same.all() else int(same.argmin()) for same in (left, right[::-1]))
+            equal += min(n, prefix + suffix)
+        equal += int((a[x:end] == b[x + d : end + d]).sum())
+        i, j = end, end + d
+    after, more = _extend(a[i:], b[j:])
+    i, j = i + after, j + after
+    return start[0], i, start[1], j, (equal + more) / max(i - start[0], j - start[1])
 
 
 def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> DataFrame:
@@ -154,11 +162,19 @@ def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> D
             rows = []
             for doc_id, other, matches in zip(*(column.to_pylist() for column in batch.columns)):
                 here, there = (np.array([m[name] for m in matches]) for name in ("at", "other_at"))
-                rows += [(doc_id, other, *span) for span in chains(here, there, least)]
-            columns = list(zip(*rows)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "other", "a0", "a1", "b0", "b1"])
-
-    found = pairs.where(F.size("seeds") > 1).mapInArrow(chained, "doc_id long, other long, a0 long, a1 long, b0 long, b1 long")
+                for a, b in chains(here, there, least):
+                    # From here on positions count from the start of the cut words.
+                    a0, b0 = max(0, int(a[0]) - MARGIN), max(0, int(b[0]) - MARGIN)
+                    ends = int(a[-1]) + SEED_WORDS + MARGIN, int(b[-1]) + SEED_WORDS + MARGIN
+                    rows.append((doc_id, other, a0, ends[0], b0, ends[1], (a - a0).tobytes(), (b - b0).tobytes()))
+            columns = list(zip(*rows)) or [[]] * 8
+            kinds = [*[pa.int64()] * 6, pa.binary(), pa.binary()]
+            names = ["doc_id", "other", "a0", "a1", "b0", "b1", "here", "there"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    found = pairs.where(F.size("seeds") > 1).mapInArrow(
+        chained, "doc_id long, other long, a0 long, a1 long, b0 long, b1 long, here binary, there binary"
+    )
     found = stored(found, "chains")
     sides = found.select(F.explode(F.array(
         F.struct("doc_id", F.col("a0").alias("start"), F.col("a1").alias("end")),
@@ -166,14 +182,14 @@ def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> D
     ))).select("col.*").distinct()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words of each wanted span and its margins."""
+        """The words of each wanted span."""
         last, words = None, np.empty(0, np.uint64)
         for batch in batches:
             spans = []
             for row, (doc_id, start, end) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(3)))):
                 if doc_id != last:
                     last, words = doc_id, word_hashes(batch.column(3)[row : row + 1])[0]
-                spans.append(words[max(0, start - MARGIN) : end + MARGIN].tobytes())
+                spans.append(words[start:end].tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(spans, pa.binary())], ["doc_id", "start", "end", "words"])
 
     wanted = sides.select("doc_id").distinct()
@@ -185,21 +201,19 @@ def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> D
     both = found.join(mine, ["doc_id", "a0", "a1"]).join(others, ["other", "b0", "b1"])
 
     @F.arrow_udf("a0 long, a1 long, b0 long, b1 long, identity double")
-    def aligned(a: pa.Array, b: pa.Array) -> pa.Array:
+    def aligned(a: pa.Array, b: pa.Array, here: pa.Array, there: pa.Array) -> pa.Array:
         out = []
-        for left, right in zip(a, b):
-            left, right = (np.frombuffer(x.as_py(), np.uint64) for x in (left, right))
-            same = left.shape == right.shape and (left == right).all()
-            out.append((0, len(left), 0, len(right), 1.0) if same else align(left, right))
+        for row in zip(a, b, here, there):
+            kinds = (np.uint64, np.uint64, np.int64, np.int64)
+            out.append(align(*(np.frombuffer(value.as_py(), kind) for value, kind in zip(row, kinds))))
         columns = list(zip(*out)) or [[]] * 5
         names = ["a0", "a1", "b0", "b1", "identity"]
         return pa.StructArray.from_arrays([pa.array(c, pa.float64() if n == "identity" else pa.int64()) for c, n in zip(columns, names)], names)
 
-    from_a, from_b = (F.greatest(F.col(c) - MARGIN, F.lit(0)) for c in ("a0", "b0"))
-    result = both.select("doc_id", "other", from_a.alias("a"), from_b.alias("b"), aligned("words", "other_words").alias("x"))
+    result = both.select("doc_id", "other", "a0", "b0", aligned("words", "other_words", "here", "there").alias("x"))
     result = result.select(
-        "doc_id", (F.col("a") + F.col("x.a0")).alias("start_word"), (F.col("a") + F.col("x.a1")).alias("end_word"),
-        F.col("other").alias("other_doc_id"), (F.col("b") + F.col("x.b0")).alias("other_start_word"),
-        (F.col("b") + F.col("x.b1")).alias("other_end_word"), F.col("x.identity").alias("identity"),
+        "doc_id", (F.col("a0") + F.col("x.a0")).alias("start_word"), (F.col("a0") + F.col("x.a1")).alias("end_word"),
+        F.col("other").alias("other_doc_id"), (F.col("b0") + F.col("x.b0")).alias("other_start_word"),
+        (F.col("b0") + F.col("x.b1")).alias("other_end_word"), F.col("x.identity").alias("identity"),
     )
     return result.where((F.col("end_word") - F.col("start_word") >= least) & (F.col("identity") >= alike)).distinct()
