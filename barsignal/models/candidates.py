@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsignal.params import CLASS_ORDER
+from barsignal.session import driver_memory_mb
 
 CANDIDATE_NAMES = ("logreg", "rf", "et", "gb", "hgbt", "mlp", "svc")
 N_CLASSES = len(CLASS_ORDER)
@@ -64,27 +65,15 @@ class CandidateSettings:
     svc_features: int = 300
     svc_iter: int = 100
     parallel_fits: int = 5
-    tree_memory_mb: int = 256
+    tree_memory_mb: int = 1024
     extra: dict = field(default_factory=dict)
 
 
 def settings_for(spark: SparkSession, base: CandidateSettings | None = None) -> CandidateSettings:
-    """Candidate settings sized to the driver heap.
-
-    With 4 GB or more: larger tree-statistics buffers (fewer passes per tree) and concurrent fits.
-    Below that, fits run one at a time and forests are capped at depth 12, because fitted MLlib
-    trees are held (and shipped to scoring tasks) as node objects, and two depth-30 forests with
-    one row per leaf do not fit in a 1 GB heap.
-    """
-    from dataclasses import replace
-
-    from barsignal.session import driver_memory_mb
-
+    """Candidate settings for this session: with less than 4 GB of driver heap, candidates are fitted
+    one at a time. Nothing that shapes a model depends on the machine."""
     base = base or CandidateSettings()
-    heap = driver_memory_mb(spark)
-    if heap < 4096:
-        return replace(base, tree_memory_mb=256, parallel_fits=1, max_depth=min(base.max_depth, 12))
-    return replace(base, tree_memory_mb=int(min(2048, heap // 8)), parallel_fits=5)
+    return base if driver_memory_mb(spark) >= 4096 else replace(base, parallel_fits=1)
 
 
 def label_index(action: Column | str) -> Column:
@@ -296,7 +285,7 @@ def fit_candidate(name: str, train: DataFrame, settings: CandidateSettings = Can
     d = len(train.first()["features"])
     if name == "logreg":
         lr = LogisticRegression(family="multinomial", regParam=1.0 / (settings.logreg_c * n), elasticNetParam=0.0,
-                                standardization=False, maxIter=settings.logreg_iter, tol=1e-6, labelCol="label_idx")
+                                standardization=False, maxIter=settings.logreg_iter, tol=1e-9, labelCol="label_idx")
         return PipelineCandidate(name, Pipeline(stages=[lr]).fit(train))
     if name in ("rf", "et"):
         weighted = balanced_weights(train)

@@ -58,7 +58,8 @@ def asof_fill(
     last_chunk = inst.select(F.max("_c")).scalar()
     first_chunks = ev.groupBy("_k").agg(F.min("_c").alias("_first"))
     active = first_chunks.select(
-        "_k", F.explode(F.sequence("_first", last_chunk, F.expr(_STEP[chunk_unit]))).alias("_c")
+        # A key may begin after the timeline ends; its only chunk is filtered out again.
+        "_k", F.explode(F.sequence("_first", F.greatest(last_chunk, "_first"), F.expr(_STEP[chunk_unit]))).alias("_c")
     ).filter(F.col("_c") <= last_chunk)
     active = active.join(inst.select("_c").distinct(), "_c", "left_semi")
 

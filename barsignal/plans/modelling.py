@@ -59,14 +59,13 @@ def training_set(spark: SparkSession, data_dir: str, run: RunParams = RunParams(
     split = chronological_split(p.rows, run.test_ratio).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = vocabulary_of(split.filter(F.col("part") == "train"))
     n_rows = split.count()
-    # MLlib runs many small jobs per fit, so tiny training sets stay in few partitions; larger
-    # ones use every core, because tree learners split nodes on the reduce side of each pass and
-    # that work divides by the number of partitions.
-    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    # The layout follows from the rows alone: tree learners draw their samples by partition and
+    # position, so a model must not depend on the cluster's size or the order of arrival.
+    parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
     data = split.select(
         "symbol", "timestamp", "part", F.col("action").alias("label"),
         array_to_vector(feature_array(vocab)).alias("features"), label_index("action"),
-    ).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    ).repartition(parts, "symbol", "timestamp").sortWithinPartitions("symbol", "timestamp").persist(StorageLevel.MEMORY_AND_DISK)
     train = data.filter(F.col("part") == "train").drop("part")
     test = data.filter(F.col("part") == "test").drop("part")
     n_train, n_test = train.count(), test.count()

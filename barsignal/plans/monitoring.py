@@ -3,8 +3,10 @@ and the one-run train / signal / monitor / gate job."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,16 +115,23 @@ def published_bundle(spark: SparkSession, published_dir: str) -> Bundle | None:
     """The currently published bundle, if any."""
     try:
         pointer = json.loads(spark.read.text(f"{published_dir}/current").first()[0])
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     return load_bundle(spark, pointer["path"])
 
 
 def train_monitor_gate(spark: SparkSession, data_dir: str, run: RunParams = RunParams(),
                        run_id: str | None = None) -> DataFrame:
     """Refresh weights, report the universe, ingest bars, train, signal, monitor and gate in one
-    run; publish the champion only when the gate passes."""
-    run_id = run_id or data_key(data_dir)
+    run; publish the champion only when the gate passes. Without ``run_id``, the run is named after
+    the bars it read, so that new bars make a new run and a repeated one replaces nothing."""
+    if run_id is None:
+        state = market.raw_bars(spark, data_dir).agg(
+            F.count("*"), F.max("ingested_at"), F.sum(F.xxhash64("symbol", "timestamp", "close", "ingested_at").cast("decimal(38,0)"))
+        ).first()
+        run_id = f"{data_key(data_dir)}-{hashlib.sha1(str(tuple(state)).encode()).hexdigest()[:12]}"
     base = output_dir(spark, "runs", run_id)
     refresh_weights(load(spark, data_dir, "holdings_pages")).write.mode("overwrite").parquet(f"{base}/weights")
     weights_file = load(spark, data_dir, "weights")

@@ -36,6 +36,7 @@ def unescape_html(s: pd.Series) -> pd.Series:
 
 def _cell_text(cell: Column) -> Column:
     no_tags = F.regexp_replace(cell, r"<[^>]*>", "")
+    no_tags = F.regexp_replace(F.regexp_replace(no_tags, r"(?i)&nbsp;|&#160;|&#xa0;|\u00a0", " "), r"&#37;|&percnt;", "%")
     return F.trim(F.regexp_replace(no_tags, r"\s+", " "))
 
 
@@ -71,8 +72,8 @@ def parse_holdings(pages: DataFrame) -> DataFrame:
     body = body.select(
         "page_id",
         "row_no",
-        F.element_at("cells", F.col("sym_idx").cast("int")).alias("symbol_raw"),
-        F.element_at("cells", F.col("w_idx").cast("int")).alias("weight_raw"),
+        F.try_element_at("cells", F.col("sym_idx").cast("int")).alias("symbol_raw"),
+        F.try_element_at("cells", F.col("w_idx").cast("int")).alias("weight_raw"),
     ).withColumn(
         "pct", F.regexp_replace("weight_raw", r"[%\s]", "").try_cast("double")
     )

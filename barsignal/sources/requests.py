@@ -2,8 +2,8 @@
 
 A bar-history body is valid when it is JSON with a string ``symbol`` and an array ``bars`` whose
 every element has numeric ``open``, ``high``, ``low``, ``close`` and ``volume`` (``timestamp`` is
-optional). Validation is written with Spark's JSON functions: each ``bars`` element is kept as its
-raw JSON text, so a value's JSON type (number or string) can be checked, not only its text.
+optional). Only an object's own fields count, not fields nested deeper. Each ``bars`` element is kept
+as its raw JSON text, so that a value's JSON type can be checked.
 """
 
 from __future__ import annotations
@@ -17,14 +17,16 @@ BAR_FIELDS = ("open", "high", "low", "close", "volume")
 REQUEST_SCHEMA = "struct<symbol:string,interval:string,bars:array<string>>"
 
 
-def _is_number(element: Column, field: str) -> Column:
-    return element.rlike(rf'"{field}"\s*:\s*-?(\d|\.\d)')
+def _json_type(text: Column, field: str) -> Column:
+    """Type of a top-level field of a JSON object; empty if it is absent or null."""
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
+    return F.coalesce(F.schema_of_variant(value), F.lit(""))
 
 
 def _bar_ok(element: Column) -> Column:
     ok = element.startswith("{")
     for f in BAR_FIELDS:
-        ok = ok & _is_number(element, f)
+        ok = ok & _json_type(element, f).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
     return ok
 
 
@@ -36,7 +38,7 @@ def parse_bar_requests(requests: DataFrame) -> DataFrame:
         "body",
         F.from_json(body, REQUEST_SCHEMA).alias("j"),
         F.get_json_object(body, "$").isNotNull().alias("_json"),
-        body.rlike(r'^\s*\{[\s\S]*"symbol"\s*:\s*"').alias("_str_symbol"),
+        (_json_type(body, "symbol") == "STRING").alias("_str_symbol"),
     )
     bars = F.col("j.bars")
     reason = (

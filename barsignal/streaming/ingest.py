@@ -12,6 +12,7 @@ partition with overwrite, so a replayed batch replaces its earlier attempt inste
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +21,16 @@ from barsignal.functions.timecols import in_session, interval_seconds, nan_to_nu
 from barsignal.params import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS, SessionParams
 from barsignal.sources.bars import RAW_BAR_COLUMNS
 
-MAX_BAR_SECONDS = 86400
+
+
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def clean_rows(rows: DataFrame, lateness_hours: float = 6.0, session: SessionParams = SessionParams()) -> DataFrame:
@@ -43,9 +53,8 @@ def earliest_copies(rows: DataFrame) -> DataFrame:
 
 def kept_keys(spark: SparkSession, sink_path: str, since, before_batch: int) -> DataFrame | None:
     """Keys already in the clean table from earlier batches, for bars starting after ``since``."""
-    try:
-        table = spark.read.parquet(sink_path)
-    except Exception:
+    table = existing_table(spark, sink_path)
+    if table is None:
         return None
     return table.filter((F.col("batch_id") < before_batch) & (F.col("timestamp") >= since)).select(*BAR_KEY)
 
@@ -54,14 +63,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, sink_path: str, lateness_hours
     """Clean one micro-batch and append its new bars to the clean table."""
     spark = batch.sparkSession
     fresh = earliest_copies(clean_rows(batch, lateness_hours)).persist()
-    first_arrival = fresh.agg(F.min("ingested_at")).first()[0]
+    first_arrival, longest_bar = fresh.agg(F.min("ingested_at"), F.max(interval_seconds("interval"))).first()
+    new = fresh
     if first_arrival is not None:
-        since = F.lit(first_arrival) - F.make_dt_interval(secs=F.lit(lateness_hours * 3600 + MAX_BAR_SECONDS))
+        since = F.lit(first_arrival) - F.make_dt_interval(secs=F.lit(lateness_hours * 3600 + float(longest_bar)))
         known = kept_keys(spark, sink_path, since, batch_id)
         if known is not None:
-            fresh = fresh.join(known, list(BAR_KEY), "left_anti")
+            new = fresh.join(known, list(BAR_KEY), "left_anti")
     (
-        fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        new.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -86,9 +96,18 @@ def read_clean_stream_table(spark: SparkSession, sink_path: str) -> DataFrame:
 
 
 def raw_bar_stream(spark: SparkSession, folder: str, table: str = "bars", files_per_trigger: int | None = None) -> DataFrame:
-    """Files named ``<table>.parquet`` anywhere under ``folder`` as a stream of raw bar rows."""
+    """Files named ``<table>.parquet`` anywhere under ``folder`` as a stream of raw bar rows.
+
+    Without such a file, ``<folder>/<table>.parquet`` is read as a folder of part files.
+    """
     pattern = f"{table}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").parquet(folder).schema
+    try:
+        schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").parquet(folder).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        folder, pattern = f"{folder.rstrip('/')}/{pattern}", "*.parquet"
+        schema = spark.read.parquet(folder).schema
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -1,7 +1,7 @@
 """The index signal refreshed on every trigger as bars arrive.
 
-Each micro-batch is ingested like :mod:`barsignal.streaming.ingest`; then, for every bar hour the
-batch brought, the job computes the signal the current-signal job would give on the clean bars
+Each micro-batch is ingested like :mod:`barsignal.streaming.ingest`; then, for every bar hour from
+the batch's earliest new bar on, the job computes the signal the current-signal job would give on the clean bars
 known up to that hour (each universe symbol's latest labelled row usable by then, scored with the
 saved bundle). Rows are written under the batch id with overwrite, so a replay replaces its own
 output; a later batch that revises an hour supersedes it, and readers take each hour's row from
@@ -32,7 +32,9 @@ def hourly_batch(batch: DataFrame, batch_id: int, clean_path: str, signal_path:
     clean = spark.read.parquet(clean_path).filter(
         (F.col("batch_id") <= batch_id) & (F.col("interval") == interval) & F.col("symbol").isin(symbols)
     )
-    hours = clean.filter(F.col("batch_id") == batch_id).select(F.col("timestamp").alias("t")).distinct()
+    # A bar that arrives out of order also changes the hours after it.
+    first = clean.filter(F.col("batch_id") == batch_id).agg(F.min("timestamp")).first()[0]
+    hours = clean.filter(F.col("timestamp") >= F.lit(first)).select(F.col("timestamp").alias("t")).distinct()
     rows = scorable_rows(clean.drop("batch_id", "ingested_at"), bundle)
     scored = bundle.score_rows(rows.select("symbol", "next_timestamp", *FEATURE_COLUMNS)).select(
         "symbol", F.col("next_timestamp").alias("usable_at"), "action", "confidence"
