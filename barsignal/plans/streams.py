@@ -7,13 +7,12 @@ resumes from the checkpoint instead of starting over.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsignal.plans.modelling import champion_bundle, data_key
 from barsignal.session import output_dir
 from barsignal.sources.tables import load
 from barsignal.sources.weights import normalise_weights, universe
-from barsignal.streaming.indicators import incremental_indicators
+from barsignal.streaming.indicators import read_indicators, start_indicators
 from barsignal.streaming.ingest import raw_bar_stream, read_clean_stream_table, start_ingest
 from barsignal.streaming.signal import read_signal_table, start_hourly_signal
 
@@ -42,16 +41,8 @@ def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_sink = _paths(spark, data_dir, "clean")[0]
     sink, ckpt = _paths(spark, data_dir, "indicators")
     source = spark.readStream.schema(spark.read.parquet(clean_sink).schema).parquet(clean_sink)
-    feats = incremental_indicators(source.drop("ingested_at", "batch_id"))
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink))
-
-    query = (feats.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(write)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(sink).drop("batch_id")
+    start_indicators(source, sink, f"{sink}_tails", ckpt).awaitTermination()
+    return read_indicators(spark, sink)
 
 
 def hourly_signal_stream(spark: SparkSession, data_dir: str, max_symbols: int = 10) -> DataFrame:

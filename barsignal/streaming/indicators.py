@@ -1,112 +1,58 @@
-"""Incremental indicators per (symbol, interval) with ``applyInPandasWithState``.
+"""Indicators of clean bars as they stream in, equal to the batch feature frame.
 
-The state of a series is its last ``history`` bars and the start of the newest bar already
-emitted. Each trigger sorts the series' new bars, drops any bar that starts at or before the newest
-emitted bar (it arrived after a later bar of its series, and emitted rows never change), computes
-the indicators over state + new bars, emits the new rows and keeps the tail as the next state.
-Windows count rows exactly as the batch feature frame does, so in-order arrivals give the batch
-result. The per-series arithmetic is a short pandas helper; Spark groups, orders and checkpoints.
+Each trigger runs the batch operator over the new bars of a series and its last bars so far. Those
+last bars are the only state: a small table with one partition for each trigger. Output and state
+are written under the trigger's batch id with overwrite, so a replayed trigger replaces its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from barsignal.params import FeatureParams
-
-OUTPUT_COLUMNS = (
-    "symbol", "interval", "timestamp", "close", "log_return", "range_rel", "body_rel", "ma_s", "ma_l",
-    "ma_cross", "volatility", "rsi", "atr", "atr_rel", "bb_width", "volume",
-)
-OUTPUT_SCHEMA = T.StructType(
-    [T.StructField("symbol", T.StringType()), T.StructField("interval", T.StringType()),
-     T.StructField("timestamp", T.TimestampType())]
-    + [T.StructField(c, T.DoubleType()) for c in OUTPUT_COLUMNS[3:]]
-)
-STATE_SCHEMA = T.StructType(
-    [T.StructField("ts", T.ArrayType(T.LongType())), T.StructField("last_ts", T.LongType())]
-    + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("open", "high", "low", "close", "volume")]
-)
-
-
-def _safe_div(a: pd.Series, b: pd.Series) -> pd.Series:
-    out = a / b.where(b != 0)
-    return out.where(np.isfinite(out))
-
-
-def indicator_frame(bars: pd.DataFrame, p: FeatureParams = FeatureParams()) -> pd.DataFrame:
-    """Indicator columns of one series already ordered by time (pandas helper)."""
-    c, h, lo, o = bars["close"], bars["high"], bars["low"], bars["open"]
-    prev = c.shift(1)
-    out = pd.DataFrame(index=bars.index)
-    pos = (c > 0) & (prev > 0)
-    out["log_return"] = (np.log(c.where(c > 0)) - np.log(prev.where(prev > 0))).where(pos)
-    out["range_rel"] = _safe_div(h - lo, c)
-    out["body_rel"] = _safe_div(c - o, c)
-    out["ma_s"] = c.rolling(p.window_small_ma, min_periods=p.window_small_ma).mean()
-    out["ma_l"] = c.rolling(p.window_large_ma, min_periods=p.window_large_ma).mean()
-    out["ma_cross"] = _safe_div(out["ma_s"] - out["ma_l"], out["ma_l"])
-    out["volatility"] = c.rolling(p.window_volatility, min_periods=p.window_volatility).std(ddof=0)
-    d = c - prev
-    gain, loss = d.clip(lower=0.0), (-d).clip(lower=0.0)
-    g = gain.rolling(p.window_rsi, min_periods=p.window_rsi).mean()
-    ls = loss.rolling(p.window_rsi, min_periods=p.window_rsi).mean()
-    out["rsi"] = 100.0 - 100.0 / (1.0 + (g + p.rsi_eps) / (ls + p.rsi_eps))
-    tr = pd.concat([(h - lo).abs(), (h - prev).abs(), (lo - prev).abs()], axis=1).max(axis=1, skipna=True)
-    out["atr"] = tr.rolling(p.window_atr, min_periods=p.window_atr).mean()
-    out["atr_rel"] = _safe_div(out["atr"], c)
-    bb_mean = c.rolling(p.window_bb, min_periods=p.window_bb).mean()
-    bb_sd = c.rolling(p.window_bb, min_periods=p.window_bb).std(ddof=0)
-    out["bb_width"] = _safe_div(4.0 * bb_sd, bb_mean)
-    return out
-
-
-def _make_update(params: FeatureParams, history: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        symbol, interval = key
-        new = pd.concat(list(batches), ignore_index=True)
-        new["ts"] = new["timestamp"].astype("datetime64[us]").astype("int64")
-        new = new.sort_values("ts", kind="stable").drop_duplicates("ts", keep="first")
-        if state.exists:
-            s = state.get
-            old = pd.DataFrame({"ts": list(s[0]), "open": list(s[2]), "high": list(s[3]), "low": list(s[4]),
-                                "close": list(s[5]), "volume": list(s[6])})
-            last_ts = s[1]
-        else:
-            old = pd.DataFrame(columns=["ts", "open", "high", "low", "close", "volume"])
-            last_ts = None
-        if last_ts is not None:
-            new = new[new["ts"] > last_ts]
-        if new.empty:
-            return
-        cols = ["ts", "open", "high", "low", "close", "volume"]
-        parts = [old[cols].astype({"ts": "int64"})] if len(old) else []
-        frame = pd.concat(parts + [new[cols]], ignore_index=True)
-        for c in cols[1:]:
-            frame[c] = frame[c].astype("float64")
-        ind = indicator_frame(frame, params)
-        emitted = frame.iloc[len(old):].join(ind.iloc[len(old):])
-        tail = frame.iloc[-history:]
-        state.update((tail["ts"].tolist(), int(tail["ts"].iloc[-1]), tail["open"].tolist(), tail["high"].tolist(),
-                      tail["low"].tolist(), tail["close"].tolist(), tail["volume"].tolist()))
-        out = pd.DataFrame({"symbol": symbol, "interval": interval,
-                            "timestamp": pd.to_datetime(emitted["ts"], unit="us")})
-        for c in OUTPUT_COLUMNS[3:]:
-            out[c] = emitted[c].astype("float64").to_numpy()
-        yield out
-
-    return update
-
-
-def incremental_indicators(clean_stream: DataFrame, params: FeatureParams = FeatureParams()) -> DataFrame:
-    """The feature-frame columns of each streamed clean bar, computed with per-series state."""
-    history = params.lookback + 1
-    return clean_stream.groupBy("symbol", "interval").applyInPandasWithState(
-        _make_update(params, history), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from barsignal.operators.indicators import SERIES_KEYS, feature_frame
+from barsignal.params import BAR_COLUMNS, FeatureParams
+from barsignal.streaming.ingest import existing_table
+
+
+def _write(rows: DataFrame, batch_id: int, path: str) -> None:
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
+def indicator_batch(batch: DataFrame, batch_id: int, sink_path: str, tail_path: str,
+                    params: FeatureParams = FeatureParams()) -> None:
+    """Add the indicators of one trigger's bars.
+
+    A bar that starts no later than one already written for its series is dropped, because written
+    rows do not change.
+    """
+    new = batch.select(*BAR_COLUMNS).dropDuplicates([*SERIES_KEYS, "timestamp"])
+    state = existing_table(batch.sparkSession, tail_path)
+    if state is not None:
+        earlier = state.where(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max("batch_id")).first()[0]
+        tails = earlier.where(F.col("batch_id") == F.lit(last)).select(*BAR_COLUMNS)
+    else:
+        tails = new.limit(0)
+    ends = tails.groupBy(*SERIES_KEYS).agg(F.max("timestamp").alias("end"))
+    fresh = new.join(ends, list(SERIES_KEYS), "left").where("end is null or timestamp > end").drop("end")
+    bars = tails.unionByName(fresh).persist()
+    shown = feature_frame(bars, params=params).join(ends, list(SERIES_KEYS), "left")
+    _write(shown.where("end is null or timestamp > end").drop("end"), batch_id, sink_path)
+    newest = Window.partitionBy(*SERIES_KEYS).orderBy(F.desc("timestamp"))
+    kept = bars.withColumn("age", F.row_number().over(newest)).where(F.col("age") <= params.lookback + 1)
+    _write(kept.drop("age"), batch_id, tail_path)
+    bars.unpersist()
+
+
+def start_indicators(clean_stream: DataFrame, sink_path: str, tail_path: str, checkpoint_path: str) -> StreamingQuery:
+    """Start the indicator stream over clean bars; it ends when all present bars are processed."""
+    writer = clean_stream.writeStream.option("checkpointLocation", checkpoint_path)
+    writer = writer.foreachBatch(lambda df, batch_id: indicator_batch(df, batch_id, sink_path, tail_path))
+    return writer.trigger(availableNow=True).start()
+
+
+def read_indicators(spark: SparkSession, sink_path: str) -> DataFrame:
+    return spark.read.parquet(sink_path).drop("batch_id")

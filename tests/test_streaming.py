@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 from barsignal.operators.indicators import feature_frame
-from barsignal.streaming.indicators import incremental_indicators
+from barsignal.streaming.indicators import read_indicators, start_indicators
 from barsignal.streaming.ingest import raw_bar_stream, read_clean_stream_table, start_ingest
 
 COLS = ["symbol", "interval", "timestamp", "open", "high", "low", "close", "volume", "ingested_at"]
@@ -112,13 +112,8 @@ def test_incremental_indicators_equal_batch(spark):
         .parquet(src)
     sink = os.path.join(root, "out")
 
-    def write(df, batch_id):
-        df.write.mode("append").parquet(sink)
-
-    q = incremental_indicators(stream).writeStream.outputMode("update").option(
-        "checkpointLocation", os.path.join(root, "ckpt")).foreachBatch(write).trigger(availableNow=True).start()
-    q.awaitTermination()
-    got = spark.read.parquet(sink).toPandas().sort_values(["symbol", "timestamp"]).reset_index(drop=True)
+    start_indicators(stream, sink, os.path.join(root, "tails"), os.path.join(root, "ckpt")).awaitTermination()
+    got = read_indicators(spark, sink).toPandas().sort_values(["symbol", "timestamp"]).reset_index(drop=True)
     batch = feature_frame(spark.createDataFrame(exp_bars)).toPandas().sort_values(["symbol", "timestamp"]).reset_index(drop=True)
     assert len(got) == len(batch)
     for c in batch.columns:
