@@ -48,6 +48,11 @@ class Bundle:
     def vocabulary(self) -> list[str]:
         return list(self.meta["vocabulary"])
 
+    @property
+    def windows(self) -> FeatureParams:
+        """The indicator windows the model was trained with."""
+        return FeatureParams(**self.meta.get("windows", {}))
+
     @property
     def input_length(self) -> int:
         return len(FEATURE_COLUMNS) + len(self.vocabulary)
@@ -97,7 +102,7 @@ def bundle_metadata(name: str, vocabulary: list[str], t1: float, t2: float, para
         "vocabulary": list(vocabulary),
         "t1": t1,
         "t2": t2,
-        "windows": params.windows(),
+        "windows": params._asdict(),
         "n_train": n_train,
         "n_test": n_test,
         "model_version": version,

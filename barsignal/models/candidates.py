@@ -6,7 +6,7 @@ Every candidate is fitted with MLlib on a DataFrame with a ``features`` vector a
 
 * ``logreg`` - multinomial L2 logistic regression, ``regParam = 1 / (C n)`` on unscaled inputs
 * ``rf``     - random forest, bootstrap, sqrt(d) inputs per split, balanced row weights
-* ``et``     - the same forest without bootstrap (MLlib draws no random cut points; see README)
+* ``et``     - the same forest without bootstrap (MLlib draws no random cut points)
 * ``gb``     - one gradient-boosted tree ensemble per class (depth 3), scores normalised
 * ``hgbt``   - as ``gb`` with 255 bins, depth 5 and at least 20 rows per leaf
 * ``mlp``    - standardised inputs, one hidden layer of 100 units, softmax output
@@ -52,7 +52,9 @@ class CandidateSettings:
 
     trees: int = 100
     max_depth: int = 30
+    leaf_rows: int = 1
     boost_rounds: int = 100
+    boost_rate: float = 0.1
     boost_depth: int = 3
     hist_depth: int = 5
     hist_bins: int = 255
@@ -291,16 +293,16 @@ def fit_candidate(name: str, train: DataFrame, settings: CandidateSettings = Can
         weighted = balanced_weights(train)
         rf = RandomForestClassifier(numTrees=settings.trees, maxDepth=settings.max_depth,
                                     featureSubsetStrategy="sqrt", bootstrap=(name == "rf"), weightCol="w",
-                                    labelCol="label_idx", seed=SEED, minInstancesPerNode=1,
+                                    labelCol="label_idx", seed=SEED, minInstancesPerNode=settings.leaf_rows,
                                     maxMemoryInMB=settings.tree_memory_mb, cacheNodeIds=True)
         return PipelineCandidate(name, Pipeline(stages=[rf]).fit(weighted))
     if name == "gb":
         return _fit_ovr(name, train, lambda: GBTClassifier(
-            labelCol="_y", maxIter=settings.boost_rounds, maxDepth=settings.boost_depth, stepSize=0.1, seed=SEED
+            labelCol="_y", maxIter=settings.boost_rounds, maxDepth=settings.boost_depth, stepSize=settings.boost_rate, seed=SEED
         ), settings)
     if name == "hgbt":
         return _fit_ovr(name, train, lambda: GBTClassifier(
-            labelCol="_y", maxIter=settings.boost_rounds, maxDepth=settings.hist_depth, stepSize=0.1,
+            labelCol="_y", maxIter=settings.boost_rounds, maxDepth=settings.hist_depth, stepSize=settings.boost_rate,
             maxBins=settings.hist_bins, minInstancesPerNode=settings.hist_min_rows, seed=SEED
         ), settings)
     if name == "mlp":

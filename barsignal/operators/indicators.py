@@ -26,6 +26,8 @@ from barsignal.params import FeatureParams
 from barsignal.sources.tables import require_columns
 
 SERIES_KEYS = ("symbol", "interval")
+# Keeps the relative strength finite when no bar of the window fell.
+RSI_EPSILON = 1e-9
 INDICATOR_COLUMNS = (
     "log_return",
     "range_rel",
@@ -61,7 +63,7 @@ def series_frame(
     # bounded request) is numbered directly.
     bucket = time_bucket(order_col, bucket_unit) if order_col == "timestamp" else F.lit(0)
     positioned = with_positions(bars, keys, [order_col], bucket)
-    blocked = with_blocks(positioned, back=params.lookback, ahead=1, block_rows=block_rows)
+    blocked = with_blocks(positioned, back=params.longest, ahead=1, block_rows=block_rows)
     w = block_window(keys)
 
     def frame(n: int):
@@ -90,15 +92,15 @@ def series_frame(
         loss.alias("_loss"),
         tr.alias("tr"),
     )
-    eps = F.lit(params.rsi_eps)
-    ma_s = full(F.avg, close, params.window_small_ma)
-    ma_l = full(F.avg, close, params.window_large_ma)
-    vol = full(F.stddev_pop, close, params.window_volatility)
-    bb_mean = full(F.avg, close, params.window_bb)
-    bb_sd = full(F.stddev_pop, close, params.window_bb)
-    g = full(F.avg, F.col("_gain"), params.window_rsi)
-    lo = full(F.avg, F.col("_loss"), params.window_rsi)
-    atr = full(F.avg, F.col("tr"), params.window_atr)
+    eps = F.lit(RSI_EPSILON)
+    ma_s = full(F.avg, close, params.ma_s)
+    ma_l = full(F.avg, close, params.ma_l)
+    vol = full(F.stddev_pop, close, params.volatility)
+    bb_mean = full(F.avg, close, params.bb)
+    bb_sd = full(F.stddev_pop, close, params.bb)
+    g = full(F.avg, F.col("_gain"), params.rsi)
+    lo = full(F.avg, F.col("_loss"), params.rsi)
+    atr = full(F.avg, F.col("tr"), params.atr)
     step3 = step2.select(
         "*",
         (F.ln(close) - F.ln(F.col("prev_close"))).alias("log_return"),
@@ -150,4 +152,4 @@ def feature_frame(
 
 def warmup_trim(frame_with_pos: DataFrame, params: FeatureParams = FeatureParams()) -> DataFrame:
     """Drop each series' first ``warmup`` rows (needs ``_pos`` from :func:`series_frame`)."""
-    return frame_with_pos.filter(F.col(POS) > params.warmup)
+    return frame_with_pos.filter(F.col(POS) > params.longest)

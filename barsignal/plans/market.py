@@ -19,7 +19,7 @@ from barsignal.params import (
     LabelParams,
     SessionParams,
 )
-from barsignal.session import folder_key, output_dir
+from barsignal.session import folder_key, output_dir, stored
 from barsignal.sources import bars as bar_source
 from barsignal.sources.tables import load
 
@@ -36,7 +36,7 @@ def clean(spark: SparkSession, data_dir: str, intervals=None, symbols=None) -> D
 def bar_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Load raw bars into the clean table (one current bar per key, session hours, complete rows)
     and write it partitioned by interval and symbol, replacing only the partitions present."""
-    cleaned = clean(spark, data_dir)
+    cleaned = stored(clean(spark, data_dir), "clean-bars")
     path = out_path or output_dir(spark, "tables", folder_key(data_dir), "clean_bars")
     bar_source.write_clean_bars(cleaned, path)
     return cleaned
@@ -131,7 +131,7 @@ def action_labels(spark: SparkSession, data_dir: str, labels: LabelParams = Labe
 def warmup_trim(spark: SparkSession, data_dir: str, params: FeatureParams = FeatureParams()) -> DataFrame:
     """Feature rows after each series' first ``warmup`` bars."""
     sf = _series(spark, data_dir, params)
-    return sf.filter(F.col(POS) > params.warmup).select(
+    return sf.filter(F.col(POS) > params.longest).select(
         *SERIES_KEYS, "timestamp", "close", "log_return", "ma_l", "rsi", "bb_width"
     )
 
@@ -158,7 +158,7 @@ def labelled_rows(
     """Training rows of clean bars of one interval: indicators after warm-up, forward return and
     label, complete rows only. ``t1`` / ``t2`` may be Columns (e.g. pooled thresholds)."""
     sf = series_frame(bars, SERIES_KEYS, params)
-    rows = sf.filter(F.col(POS) > params.warmup)
+    rows = sf.filter(F.col(POS) > params.longest)
     if t1 is None:
         action = label_action("r_next", labels)
     else:
@@ -263,21 +263,14 @@ def rule_based_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quotes(bars_1h: DataFrame) -> DataFrame:
     """Latest price, volume and change from the previous bar per symbol.
 
-    Two grouped ``max_by`` passes (latest bar; latest bar before it) combine map-side, so a
-    symbol with many bars still moves one row per task; the per-symbol latest times joined back
-    are one row per symbol.
+    Each task keeps the two newest bars of a symbol before the shuffle, so a symbol with many bars
+    moves few rows.
     """
-    last = bars_1h.groupBy("symbol").agg(
-        F.max_by(F.struct("timestamp", "close", "volume"), F.col("timestamp")).alias("_l")
-    ).select("symbol", F.col("_l.timestamp").alias("timestamp"), F.col("_l.close").alias("price"),
-             F.col("_l.volume").alias("volume"))
-    prev = (
-        bars_1h.join(last.select("symbol", F.col("timestamp").alias("_last")), "symbol")
-        .filter(F.col("timestamp") < F.col("_last"))
-        .groupBy("symbol")
-        .agg(F.max_by(F.col("close"), F.col("timestamp")).alias("_prev"))
-    )
-    q = last.join(prev, "symbol", "left")
+    newest = Window.partitionBy("symbol").orderBy(F.desc("timestamp"))
+    ranked = bars_1h.withColumn("_age", F.row_number().over(newest)).where("_age <= 2")
+    latest = F.max(F.when(F.col("_age") == 1, F.struct("timestamp", F.col("close").alias("price"), "volume")))
+    previous = F.max(F.when(F.col("_age") == 2, F.col("close")))
+    q = ranked.groupBy("symbol").agg(latest.alias("_l"), previous.alias("_prev")).select("symbol", "_l.*", "_prev")
     change = F.when(F.col("_prev").isNull(), F.lit(0.0)).otherwise(F.col("price") - F.col("_prev"))
     pct = F.when(F.col("_prev").isNull(), F.lit(0.0)).otherwise(
         F.lit(100.0) * F.try_divide(F.col("price") - F.col("_prev"), F.col("_prev"))

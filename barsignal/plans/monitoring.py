@@ -16,6 +16,7 @@ from barsignal.operators.metrics import classification_report
 from barsignal.operators.splits import baseline_current_split as split_periods
 from barsignal.params import FEATURE_COLUMNS, RunParams
 from barsignal.plans import market
+from barsignal.plans.logged import rank_by_weight, weighted_rows, with_totals
 from barsignal.plans.modelling import champion_bundle, data_key, train
 from barsignal.plans.scoring import component_rows, signal_now
 from barsignal.plans.training import pooled
@@ -157,3 +158,23 @@ def train_monitor_gate(spark: SparkSession, data_dir: str, run: RunParams = RunP
           float(wss), sig)],
         "champion string, drifted bigint, f1_macro double, passed boolean, published boolean, wss double, signal string",
     )
+
+
+def published_model_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index signal as served: every weights symbol scored with the published model.
+
+    Training alone changes nothing here; a model serves from the run that passes its gate. Until one
+    is published, the newest trained champion serves, and ``source`` says so. Writes the report with
+    the model's version.
+    """
+    bundle = published_bundle(spark, output_dir(spark, "published"))
+    source = "published" if bundle else "trained"
+    bundle = bundle or champion_bundle(spark, data_dir)
+    scored = component_rows(spark, data_dir, bundle, RunParams(max_symbols=None))
+    rows = weighted_rows(scored, normalise_weights(load(spark, data_dir, "weights")), "action")
+    out = rank_by_weight(with_totals(rows)).select(
+        "rank", "symbol", "timestamp", "action", "confidence", "weight", "contrib", "wss", "signal", "n",
+        F.lit(source).alias("source"), F.lit(bundle.meta["model_version"]).alias("model_version"),
+    )
+    written = write_report(out, output_dir(spark, "reports", data_key(data_dir), "served_signal"))
+    return written.drop("model_version")

@@ -25,13 +25,14 @@ LATEST_FIELDS = ("timestamp", *FEATURE_COLUMNS)
 
 
 def scorable_rows(bars: DataFrame, bundle: Bundle, keys=("symbol", "interval"), order: str = "timestamp",
-                  params: FeatureParams = FeatureParams()) -> DataFrame:
-    """Labelled rows (bundle thresholds) with the time the next bar makes them usable."""
+                  params: FeatureParams | None = None) -> DataFrame:
+    """Labelled rows (bundle thresholds and windows) with the time the next bar makes them usable."""
+    params = params or bundle.windows
     t1, t2 = float(bundle.meta["t1"]), float(bundle.meta["t2"])
     if not 0 < t1 < t2:
         raise ValueError(f"bundle label thresholds need 0 < t1 < t2, got {t1}, {t2}")
     sf = series_frame(bars, list(keys), params, order_col=order)
-    rows = sf.filter((F.col(POS) > params.warmup) & F.col("r_next").isNotNull())
+    rows = sf.filter((F.col(POS) > params.longest) & F.col("r_next").isNotNull())
     return rows.dropna(subset=list(FEATURE_COLUMNS))
 
 

@@ -74,7 +74,7 @@ def pooled_from_series(sf: DataFrame, symbols: list[str], params: FeatureParams
             raise ValueError("no clean bars for the universe")
     else:
         m = -1
-    rows = sf.filter(F.col(POS) > params.warmup).withColumn(
+    rows = sf.filter(F.col(POS) > params.longest).withColumn(
         "action", label_action_dynamic("r_next", F.lit(t1), F.lit(t2))
     ).dropna(subset=["r_next", *FEATURE_COLUMNS])
     return Pooled(rows.select(*POOLED_COLUMNS), t1, t2, m, symbols)

@@ -42,7 +42,7 @@ def indicator_batch(batch: DataFrame, batch_id: int, sink_path: str, tail_path:
     shown = feature_frame(bars, params=params).join(ends, list(SERIES_KEYS), "left")
     _write(shown.where("end is null or timestamp > end").drop("end"), batch_id, sink_path)
     newest = Window.partitionBy(*SERIES_KEYS).orderBy(F.desc("timestamp"))
-    kept = bars.withColumn("age", F.row_number().over(newest)).where(F.col("age") <= params.lookback + 1)
+    kept = bars.withColumn("age", F.row_number().over(newest)).where(F.col("age") <= params.longest + 1)
     _write(kept.drop("age"), batch_id, tail_path)
     bars.unpersist()
 
