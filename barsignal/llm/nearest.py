@@ -112,7 +112,8 @@ def largest_inner_products(vectors: DataFrame, k: int) -> DataFrame:
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores are ranked by
     the smaller vec_id. Rows with a null id or vector, or with a null or non-finite component, take
     no part; shorter vectors count as filled up with zeros. Scores are exact below 2^53. A row with
-    the query's own id is never its neighbour.
+    the query's own id is never its neighbour; repeated rows are searched for once and found each
+    time.
 
     All vectors, queries included, are dealt to the nearest of a bounded number of centres: the top
     level of a cover tree. Queries first search their own cell, which gives each cell's queries a
@@ -178,9 +179,8 @@ def largest_inner_products(vectors: DataFrame, k: int) -> DataFrame:
         hits = pairs.applyInArrow(search, "query_id long, vec_id long, score long")
         return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
-    queries = dealt.where("is_query").select(
-        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("cell").alias("from_cell")
-    )
+    first = dealt.where("is_query").groupBy("vec_id").agg(F.min(F.struct("vector", "cell")).alias("row"))
+    queries = first.select(F.col("vec_id").alias("query_id"), F.col("row.vector").alias("query"), F.col("row.cell").alias("from_cell"))
     home = stored(searched(queries.withColumn("worst", F.lit(float("-inf"))).withColumnRenamed("from_cell", "target")), "own-cells")
     kth = home.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("worst"))
     queries = queries.join(kth, "query_id", "left").fillna(float("-inf"), ["worst"])
