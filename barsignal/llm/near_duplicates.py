@@ -163,19 +163,21 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "shingle-sets",
     )
     same = ["n", "first", "second"]
-    classes = stored(sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep")), "equal-sets")
-    chosen = sets.join(classes.select(F.col("rep").alias("doc_id"), *same), ["doc_id", *same]).dropDuplicates(["doc_id"])
-    chosen = stored(chosen.select(F.col("doc_id").alias("rep"), "n", "keys", "bitmap"), "set-keys")
+    # Equal sets have equal keys and bitmaps, so any of them will do.
+    chosen = sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys"), F.first("bitmap").alias("bitmap"))
+    chosen = stored(chosen, "equal-sets")
 
-    keyed = chosen.select("rep", F.explode("keys").alias("key"))
+    # Counting the keys and joining the counts back use one shuffle.
+    keyed = chosen.select("rep", F.explode("keys").alias("key")).repartition("key")
     hubs = keyed.groupBy("key").agg(F.min("rep").alias("hub"), F.count("*").alias("c")).where("c > 1").drop("c")
     met = keyed.join(hubs, "key").select("hub", "rep").distinct()
 
-    # Similar sets differ in size by less than one band, so neighbouring bands share a tile.
+    # Similar sets differ in size by less than one band, so neighbouring bands share a tile. Where a
+    # tile has no text of its own band, all its pairs are in the tile of the band before.
     band = F.floor(F.log(F.col("n").cast("double")) / (np.log(100 / percent) + 1e-6))
-    tiles = met.join(chosen.select("rep", "n"), "rep").select("hub", "rep", F.explode(F.array(band, band + 1)).alias("band"))
+    tiles = met.join(chosen.select("rep", "n"), "rep").select("hub", "rep", F.posexplode(F.array(band, band + 1)).alias("above", "band"))
     tiles = stored(tiles, "tiles")
-    sizes = tiles.groupBy("hub", "band").agg(F.count("*").alias("rows")).where("rows > 1")
+    sizes = tiles.groupBy("hub", "band").agg(F.count("*").alias("rows"), F.min("above").alias("above")).where("rows > 1 and above = 0").drop("above")
     grid = F.ceil(F.col("rows") / TILE_ROWS).cast("int")
     own = F.pmod(F.xxhash64("rep"), F.col("grid")).cast("int")
     dealt = tiles.join(sizes, ["hub", "band"]).withColumn("grid", grid).withColumn("own", own)
@@ -188,14 +190,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = [found.tobytes() for found, _ in _sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(raw, pa.binary())], ["rep", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(raw, pa.binary()), batch.column(2)], ["rep", "shingles", "group"])
 
-    wanted = possible.select(F.col("rep").alias("doc_id")).distinct()
+    possible = possible.withColumnRenamed("rep", "doc_id")
+    wanted = possible.select("doc_id").distinct()
     texts = possibly_in(source, wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = possible.join(texts.mapInArrow(shingled, "rep long, shingles binary"), "rep")
+    links = texts.join(possible, "doc_id").select("doc_id", "text", "group").mapInArrow(shingled, "rep long, shingles binary, group long")
     links = links.groupBy("group").applyInArrow(_linked(percent), "a long, b long")
     roots = connected_components(links)
-    found = classes.join(roots, classes.rep == roots.node, "left")
+    found = chosen.join(roots, chosen.rep == roots.node, "left")
     found = stored(found.select(*same, F.coalesce("root", "rep").alias("component_id")), "components")
     return sets.select("doc_id", *same).join(found, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
