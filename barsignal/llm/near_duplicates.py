@@ -167,8 +167,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     chosen = sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys"), F.first("bitmap").alias("bitmap"))
     chosen = stored(chosen, "equal-sets")
 
-    # Counting the keys and joining the counts back use one shuffle.
-    keyed = chosen.select("rep", F.explode("keys").alias("key")).repartition("key")
+    # Counting the keys and joining the counts back use one shuffle. Without the default value, a null
+    # test on one side only would make them two.
+    keyed = chosen.select(F.coalesce("rep", F.lit(0)).alias("rep"), F.explode("keys").alias("key")).repartition("key")
     hubs = keyed.groupBy("key").agg(F.min("rep").alias("hub"), F.count("*").alias("c")).where("c > 1").drop("c")
     met = keyed.join(hubs, "key").select("hub", "rep").distinct()
 
