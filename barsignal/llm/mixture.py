@@ -13,19 +13,39 @@ MOST_VALUES = 1_000
 OTHER = "(other)"
 
 
-def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200, close: float = 1e-9) -> np.ndarray:
+def affordable(shares: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Scale ``shares`` to a sum of 1, or of ``most`` if that is less, with no value above its part of ``most``."""
+    held = np.zeros(len(shares), bool)
+    while True:
+        free = shares[~held].sum()
+        scale = max(0.0, 1 - most[held].sum()) / free if free > 0 else 0.0
+        over = ~held & (shares * scale > most)
+        if not over.any():
+            return np.where(held, most, shares * scale)
+        held |= over
+
+
+def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], most: np.ndarray | float = np.inf,
+         rounds: int = 200, close: float = 1e-9) -> np.ndarray:
     """Iterative proportional fitting: scale ``tokens`` until each margin has its target shares.
 
-    ``cells`` holds one row per combination with its value's index in every margin. Combinations
-    without tokens stay empty, so targets that need them are met as nearly as the data allow.
+    ``cells`` holds one row per combination with its value's index in every margin. No combination
+    gets more than its entry of ``most``: those that reach it are held there and the others of the
+    same value make up for them. Combinations without tokens stay empty, so targets that need them
+    are met as nearly as the data allow, the last margin's first.
     """
-    fitted = tokens / max(tokens.sum(), 1e-300)
+    most = np.broadcast_to(most, len(tokens))
+    fitted = np.minimum(tokens / max(tokens.sum(), 1e-300), most)
     for _ in range(rounds):
         worst = 0.0
         for margin, target in enumerate(targets):
-            now = np.bincount(cells[:, margin], fitted, len(target))
-            factor = np.divide(target, now, out=np.ones(len(target)), where=now > 0)
-            fitted = fitted * factor[cells[:, margin]]
+            at = cells[:, margin]
+            full = fitted >= most * (1 - 1e-12)
+            held, free = np.bincount(at, fitted * full, len(target)), np.bincount(at, fitted * ~full, len(target))
+            down = np.divide(target, held + free, out=np.ones(len(target)), where=held + free > 0)
+            up = np.divide(target - held, free, out=np.ones(len(target)), where=free > 0)
+            factor = np.where(down < 1, down, up)
+            fitted = np.minimum(fitted * np.where(full & (down[at] >= 1), 1.0, factor[at]), most)
             worst = max(worst, np.abs(factor - 1).max(initial=0))
         if worst < close:
             break
@@ -33,15 +53,19 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], round
 
 
 def with_sampling(docs: DataFrame, margins: dict[str, Column], tokens: Column, targets: dict[str, dict[str, float]] | None = None,
-                  flatten: float = 0.9, seed: int = 17) -> DataFrame:
+                  flatten: float = 0.9, seed: int = 17, keep: float | None = None) -> DataFrame:
     """Add ``sampling_probability`` and ``sampled`` to every row.
 
     ``margins`` names the columns to balance and ``tokens`` gives a row's weight. ``targets`` maps
     a margin's values to their wanted shares; for a margin without an entry, shares are the present
-    ones to the power ``flatten``, which lifts small values. Probabilities are scaled so that the
-    largest is 1: no document repeats. A row is sampled if a hash of its id and text falls below its
-    probability, so repeated rows are sampled alike and a rerun chooses the same. Null values are a
-    value of their own, null or negative tokens count as 0, and an empty table stays empty.
+    ones to the power ``flatten``, which lifts small values. ``keep`` is the share of all tokens
+    that the sample has on average. No document repeats: what is too rare for its part is taken
+    whole, and the rest makes up for it. Without ``keep`` it is a half, or less if values named in
+    ``targets`` have too few tokens to reach their shares of a half.
+
+    A row is sampled if a hash of its id and text falls below its probability, so repeated rows are
+    sampled alike and a rerun chooses the same. Null values are a value of their own, null or
+    negative tokens count as 0, and an empty table stays empty.
     """
     names = list(margins)
     weight = F.greatest(F.coalesce(tokens.cast("double"), F.lit(0.0)), F.lit(0.0))
@@ -55,17 +79,7 @@ def with_sampling(docs: DataFrame, margins: dict[str, Column], tokens: Column, t
     known = {n: F.when(F.col(n).isin(kept[n]), F.col(n)).otherwise(OTHER).alias(n) for n in names}
     # At most MOST_VALUES + 1 values in each margin.
     cells = combined.select(*known.values(), "tokens").groupBy(*names).agg(F.sum("tokens").alias("tokens")).orderBy(*names).collect()
-    values = {n: sorted({c[n] for c in cells}) for n in names}
-    index = np.array([[values[n].index(c[n]) for n in names] for c in cells], int).reshape(-1, len(names))
-    present = np.array([c["tokens"] for c in cells], float)
-    wanted = []
-    for margin, name in enumerate(names):
-        share = np.bincount(index[:, margin], present, len(values[name])) ** flatten
-        if targets and name in targets:
-            share = np.array([targets[name].get(v, 0.0) for v in values[name]])
-        wanted.append(share / max(share.sum(), 1e-300))
-    ratio = np.divide(rake(index, present, wanted), present, out=np.zeros(len(present)), where=present > 0)
-    chances = ratio / max(ratio.max(initial=0), 1e-300)
+    chances = _chances([tuple(c[n] for n in names) for c in cells], np.array([c["tokens"] for c in cells], float), names, targets or {}, flatten, keep)
     table = docs.sparkSession.createDataFrame(
         [(*(c[n] for n in names), float(p)) for c, p in zip(cells, chances)],
         ", ".join(f"`{n}` string" for n in names) + ", sampling_probability double",
@@ -76,6 +90,28 @@ def with_sampling(docs: DataFrame, margins: dict[str, Column], tokens: Column, t
     return joined.select(*others, "sampling_probability", (drawn < F.col("sampling_probability")).alias("sampled"))
 
 
+def _chances(cells: list[tuple[str, ...]], present: np.ndarray, names: list[str], targets: dict[str, dict[str, float]],
+             flatten: float, keep: float | None) -> np.ndarray:
+    """The sampling probability of each combination of values."""
+    order = sorted(range(len(names)), key=lambda m: names[m] in targets)  # given targets last, so that they are met first
+    index, shares, sizes = np.zeros((len(cells), len(names)), int), [], []
+    for column, margin in enumerate(order):
+        values, index[:, column] = np.unique(np.array([c[margin] for c in cells], object), return_inverse=True)
+        size = np.bincount(index[:, column], present, len(values)) / max(present.sum(), 1e-300)
+        share = size**flatten
+        if names[margin] in targets:
+            share = np.array([targets[names[margin]].get(v, 0.0) for v in values]) * (size > 0)
+        shares.append(share / max(share.sum(), 1e-300))
+        sizes.append(size)
+    if keep is None:
+        given = [(size[share > 0] / share[share > 0]).min(initial=1) for size, share, m in zip(sizes, shares, order) if names[m] in targets]
+        keep = min([0.5, *given])
+    most = present / max(present.sum() * keep, 1e-300)
+    fitted = rake(index, present, [affordable(share, size / max(keep, 1e-300)) for share, size in zip(shares, sizes)], most)
+    chances = np.divide(fitted, most, out=np.zeros(len(most)), where=most > 0)
+    return np.where(chances > 1 - 1e-9, 1.0, chances)
+
+
 def kind_of_writing(text: Column) -> Column:
     """A coarse topic taken from a text's form: figures, listings, notes, articles or long works."""
     length = F.length(text)
