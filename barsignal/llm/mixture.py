@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barsignal.session import stored
 
-#: Values of one margin that are balanced on their own; rarer ones are balanced as one.
-MOST_VALUES = 1_000
-OTHER = "(other)"
+#: Combinations of values that are fitted in memory; more of them are fitted by Spark.
+CELLS_IN_MEMORY = 50_000
 
 
 def affordable(shares: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -72,39 +71,36 @@ def with_sampling(docs: DataFrame, margins: dict[str, Column], tokens: Column, t
     rows = docs.select(F.struct(*docs.columns).alias("row"), weight.alias("tokens"),
                        *(F.coalesce(margins[n].cast("string"), F.lit("(none)")).alias(n) for n in names))
     combined = stored(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "mixture")
-    kept = {}
-    for name in names:
-        top = combined.groupBy(name).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), name).limit(MOST_VALUES)
-        kept[name] = [row[name] for row in top.collect()]
-    known = {n: F.when(F.col(n).isin(kept[n]), F.col(n)).otherwise(OTHER).alias(n) for n in names}
-    # At most MOST_VALUES + 1 values in each margin.
-    cells = combined.select(*known.values(), "tokens").groupBy(*names).agg(F.sum("tokens").alias("tokens")).orderBy(*names).collect()
-    chances = _chances([tuple(c[n] for n in names) for c in cells], np.array([c["tokens"] for c in cells], float), names, targets or {}, flatten, keep)
-    table = docs.sparkSession.createDataFrame(
-        [(*(c[n] for n in names), float(p)) for c, p in zip(cells, chances)],
-        ", ".join(f"`{n}` string" for n in names) + ", sampling_probability double",
-    )
+    order = sorted(names, key=lambda n: n in (targets or {}))  # given targets last, so that they are met first
+    if combined.count() > CELLS_IN_MEMORY:
+        table = _fitted_by_spark(combined, order, targets or {}, flatten, keep)
+    else:
+        cells = combined.orderBy(*names).collect()
+        chances = _chances(cells, order, targets or {}, flatten, keep)
+        table = F.broadcast(docs.sparkSession.createDataFrame(
+            [(*(c[n] for n in names), float(p)) for c, p in zip(cells, chances)],
+            ", ".join(f"`{n}` string" for n in names) + ", sampling_probability double",
+        ))
     drawn = (F.xxhash64(F.lit(seed), "row.doc_id", "row.text") / F.lit(2.0**64)) + 0.5
-    joined = rows.select("row", *known.values()).join(F.broadcast(table), names, "left")
+    joined = rows.drop("tokens").join(table, names, "left")
     others = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("sampling_probability", "sampled")]
     return joined.select(*others, "sampling_probability", (drawn < F.col("sampling_probability")).alias("sampled"))
 
 
-def _chances(cells: list[tuple[str, ...]], present: np.ndarray, names: list[str], targets: dict[str, dict[str, float]],
-             flatten: float, keep: float | None) -> np.ndarray:
+def _chances(cells: list[Row], names: list[str], targets: dict[str, dict[str, float]], flatten: float, keep: float | None) -> np.ndarray:
     """The sampling probability of each combination of values."""
-    order = sorted(range(len(names)), key=lambda m: names[m] in targets)  # given targets last, so that they are met first
+    present = np.array([c["tokens"] for c in cells], float)
     index, shares, sizes = np.zeros((len(cells), len(names)), int), [], []
-    for column, margin in enumerate(order):
-        values, index[:, column] = np.unique(np.array([c[margin] for c in cells], object), return_inverse=True)
-        size = np.bincount(index[:, column], present, len(values)) / max(present.sum(), 1e-300)
+    for margin, name in enumerate(names):
+        values, index[:, margin] = np.unique(np.array([c[name] for c in cells], object), return_inverse=True)
+        size = np.bincount(index[:, margin], present, len(values)) / max(present.sum(), 1e-300)
         share = size**flatten
-        if names[margin] in targets:
-            share = np.array([targets[names[margin]].get(v, 0.0) for v in values]) * (size > 0)
+        if name in targets:
+            share = np.array([targets[name].get(v, 0.0) for v in values]) * (size > 0)
         shares.append(share / max(share.sum(), 1e-300))
         sizes.append(size)
     if keep is None:
-        given = [(size[share > 0] / share[share > 0]).min(initial=1) for size, share, m in zip(sizes, shares, order) if names[m] in targets]
+        given = [(size[share > 0] / share[share > 0]).min(initial=1) for size, share, n in zip(sizes, shares, names) if n in targets]
         keep = min([0.5, *given])
     most = present / max(present.sum() * keep, 1e-300)
     fitted = rake(index, present, [affordable(share, size / max(keep, 1e-300)) for share, size in zip(shares, sizes)], most)
@@ -112,6 +108,52 @@ def _chances(cells: list[tuple[str, ...]], present: np.ndarray, names: list[str]
     return np.where(chances > 1 - 1e-9, 1.0, chances)
 
 
+def _fitted_by_spark(combined: DataFrame, names: list[str], targets: dict[str, dict[str, float]], flatten: float,
+                     keep: float | None, rounds: int = 200, close: float = 1e-4) -> DataFrame:
+    """What ``_chances`` does, with one aggregation and join for each margin and round."""
+    total = max(combined.agg(F.sum("tokens")).first()[0] or 0.0, 1e-300)
+    margins = {}
+    for name in names:
+        sizes = combined.groupBy(name).agg((F.sum("tokens") / total).alias("size"))
+        share = F.pow("size", F.lit(flatten))
+        if name in targets:
+            given = combined.sparkSession.createDataFrame([(v, float(x)) for v, x in targets[name].items()], f"`{name}` string, given double")
+            sizes, share = sizes.join(given, name, "left"), F.when(F.col("size") > 0, F.coalesce("given", F.lit(0.0))).otherwise(0.0)
+        margins[name] = stored(sizes.select(name, "size", share.alias("share")), "margin")
+    if keep is None:
+        keep = 0.5
+        for name in (n for n in names if n in targets):
+            limits = margins[name].agg(F.sum("share"), F.min(F.when(F.col("share") > 0, F.col("size") / F.col("share")))).first()
+            keep = min(keep, (limits[0] or 0.0) * (limits[1] or 1.0) or keep)
+    for name, values in margins.items():
+        # As in affordable(): raise the scale until the values that are taken whole stay the same.
+        most, scale, held = F.col("size") / keep, 0.0, -1
+        while True:
+            full = F.col("share") * scale > most
+            now = values.agg(F.count_if(full), F.sum(F.when(full, most)), F.sum(F.when(~full, F.col("share")))).first()
+            if now[0] == held:
+                break
+            held, scale = now[0], max(0.0, 1 - (now[1] or 0.0)) / now[2] if now[2] else scale
+        margins[name] = values.select(name, F.least(most, F.col("share") * scale).alias("target"))
+    cells = combined.select(*names, (F.col("tokens") / total / keep).alias("most"), F.least(F.lit(1.0), F.lit(keep)).alias("chance"))
+    for _ in range(rounds):
+        cells = cells.withColumn("off", F.lit(0.0))
+        for name in names:
+            fitted, full = F.col("most") * F.col("chance"), F.col("chance") >= 1 - 1e-12
+            sums = cells.groupBy(name).agg(F.sum(F.when(full, fitted).otherwise(0.0)).alias("held"), F.sum(F.when(full, 0.0).otherwise(fitted)).alias("free"))
+            down = F.when(F.col("held") + F.col("free") > 0, F.col("target") / (F.col("held") + F.col("free"))).otherwise(1.0)
+            up = F.when(F.col("free") > 0, (F.col("target") - F.col("held")) / F.col("free")).otherwise(1.0)
+            factors = sums.join(margins[name], name).select(name, F.when(down < 1, down).otherwise(up).alias("factor"))
+            chance = F.when(full & (F.col("factor") >= 1), F.col("chance")).otherwise(F.least(F.lit(1.0), F.col("chance") * F.col("factor")))
+            off = F.greatest("off", F.abs(F.col("factor") - 1))
+            cells = cells.join(factors, name).select(*names, "most", chance.alias("chance"), off.alias("off"))
+        cells = stored(cells, "raked")
+        if (cells.agg(F.max("off")).first()[0] or 0.0) < close:
+            break
+    chance = F.when(F.col("most") <= 0, 0.0).when(F.col("chance") > 1 - 1e-9, 1.0).otherwise(F.col("chance"))
+    return cells.select(*names, chance.alias("sampling_probability"))
+
+
 def kind_of_writing(text: Column) -> Column:
     """A coarse topic taken from a text's form: figures, listings, notes, articles or long works."""
     length = F.length(text)
