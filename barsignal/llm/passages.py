@@ -13,28 +13,33 @@ from barsignal.llm.id_filter import possibly_in
 from barsignal.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from barsignal.session import stored
 
-SEED_WORDS = 6
-#: Of this many consecutive seeds at least one is kept, the same in every text.
-WINDOW = 10
+#: Short seeds lie between changed words even where every fifth word differs; of their hashes, one in
+#: ``SHORT_KEPT`` is kept.
+SEED_WORDS, SHORT_KEPT = 4, 2
+#: Long seeds are rarer, so that more of them lead to the text that shares the whole passage. Of
+#: ``WINDOW`` consecutive ones at least one is kept, the same in every text.
+LONG_WORDS, WINDOW = 6, 10
 #: Words added on both sides of a chain before it is aligned.
-MARGIN = WINDOW + SEED_WORDS
+MARGIN = 32
 #: What a skipped word costs in a chain, against 1 for each word of a matching seed.
 GAP = 0.1
 
 
 def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least hash of every window of seeds, and its position.
+    """Hashes and positions of the seeds that are kept.
 
     A seed that occurs again in a text gets another hash each time: its n-th occurrence here
     matches the n-th elsewhere, so repetitive texts have no more matches than words.
     """
-    if len(words) < SEED_WORDS:
+    if len(words) < LONG_WORDS:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    hashes = shingle_hashes(words, SEED_WORDS)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, len(hashes)))
-    at = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    order = np.argsort(hashes[at], kind="stable")
-    chosen = hashes[at][order]
+    short, long = shingle_hashes(words, SEED_WORDS), shingle_hashes(words, LONG_WORDS)
+    windows = np.lib.stride_tricks.sliding_window_view(long, min(WINDOW, len(long)))
+    least = np.unique(windows.argmin(1) + np.arange(len(windows)))
+    some = np.flatnonzero(short % np.uint64(SHORT_KEPT) == 0)
+    hashes, at = np.concatenate([long[least], short[some]]), np.concatenate([least, some])
+    order = np.argsort(hashes, kind="stable")
+    chosen = hashes[order]
     first = np.searchsorted(chosen, chosen)
     return mix(chosen + (np.arange(len(chosen)) - first).astype(np.uint64)), at[order]
 
@@ -144,7 +149,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> D
     Rows without an id and repeats within one text are left out; of rows with equal ids one text is
     used. Null, empty and short texts have no passages.
 
-    Texts are reduced to hashed runs of six words, sampled alike everywhere. A run in several texts
+    Texts are reduced to hashed runs of four and six words, sampled alike everywhere. A run in several texts
     links each to the first. Links between two texts are chained in order, and the words
     around each chain are aligned.
     """
