@@ -12,8 +12,11 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-#: Strings that could be keys: long, unbroken, with a digit and a letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Z+/_a-z-]{0,200}[0-9])(?=[0-9+/_-]{0,200}[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: Strings that could be keys: long, unbroken, with a digit and a letter or with letters of both cases.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Z+/_a-z-]{0,200}[0-9])(?=[0-9+/_-]{0,200}[A-Za-z])"
+    r"|(?=[a-z+/_-]{0,200}[A-Z])(?=[A-Z+/_-]{0,200}[a-z]))[A-Za-z0-9+/_-]{20,}"
+)
 SPAN = "array<struct<start:int,kind:int,end:int,found:string>>"
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
@@ -24,6 +27,7 @@ ENCODINGS = (
     (r"^[A-Z2-7]+$", UPPER + DIGITS[2:8]),
     (r"^[A-Z0-9]+$", UPPER + DIGITS),
     (r"^[a-z0-9]+$", LOWER + DIGITS),
+    (r"^[A-Za-z]+$", UPPER + LOWER),
     (r"^[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
     (r"^[A-Za-z0-9+/]+$", UPPER + LOWER + DIGITS + "+/"),
     (r"^", UPPER + LOWER + DIGITS + "+/_-"),
