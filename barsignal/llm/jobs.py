@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignal.llm import language_model, mixture, near_duplicates, nearest, packing, passages, quality, secret_scan, shards
+from barsignal.llm import best_fit, language_model, mixture, near_duplicates, nearest, packing, passages, quality, secret_scan, shards
 from barsignal.sources.tables import load
 
 SHARDS = 24
@@ -26,6 +26,20 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fitted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens lie when as few sequences of 1,024 tokens as possible hold all
+    documents and only longer ones are cut, with checksums of the tokens.
+
+    The vocabulary is ``byte_bpe_50k.tiktoken`` in the folder named by ``TOKENIZER_DIR``.
+    """
+    docs = load(spark, data_dir, "documents")
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = best_fit.token_pieces(docs, ranks).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return best_fit.pack_pieces(pieces, best_fit.group_count(docs)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 consecutive shards of nearly equal bytes, with the text's checksum.
 
