@@ -6,7 +6,8 @@ Every candidate is fitted with MLlib on a DataFrame with a ``features`` vector a
 
 * ``logreg`` - multinomial L2 logistic regression, ``regParam = 1 / (C n)`` on unscaled inputs
 * ``rf``     - random forest, bootstrap, sqrt(d) inputs per split, balanced row weights
-* ``et``     - the same forest without bootstrap (MLlib draws no random cut points)
+* ``et``     - extremely randomised trees on all rows: random split points, sqrt(d) inputs per split, no
+               depth limit, balanced row weights
 * ``gb``     - one gradient-boosted tree ensemble per class (depth 3), scores normalised
 * ``hgbt``   - as ``gb`` with 255 bins, depth 5 and at least 20 rows per leaf
 * ``mlp``    - standardised inputs, one hidden layer of 100 units, softmax output
@@ -38,6 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barsignal.models import extra_trees
 from barsignal.params import CLASS_ORDER
 from barsignal.session import driver_memory_mb
 
@@ -53,6 +55,7 @@ class CandidateSettings:
     trees: int = 100
     max_depth: int = 30
     leaf_rows: int = 1
+    et_depth: int | None = None
     boost_rounds: int = 100
     boost_rate: float = 0.1
     boost_depth: int = 3
@@ -281,6 +284,31 @@ def fit_kernel_svc(train: DataFrame, settings: CandidateSettings, d: int, n: int
     return KernelSvcCandidate(weights, offsets, [f[0] for f in fitted], [f[1] for f in fitted])
 
 
+class ExtraTreesCandidate(Candidate):
+    """Extremely randomised trees of :mod:`~barsignal.models.extra_trees`."""
+
+    def __init__(self, groups: list[extra_trees.Trees], weights: np.ndarray):
+        self.name = "et"
+        self.groups = groups
+        self.weights = weights
+
+    def probabilities(self, df: DataFrame) -> DataFrame:
+        model = df.sparkSession.sparkContext.broadcast((self.groups, self.weights))  # loaded for fitting anyway
+
+        @F.pandas_udf(T.ArrayType(T.DoubleType()))
+        def shares(x: pd.Series) -> pd.Series:
+            return pd.Series(list(extra_trees.class_shares(*model.value, np.vstack(x.to_numpy())))) if len(x) else pd.Series([], dtype=object)
+
+        return df.withColumn("probs", shares(vector_to_array(F.col("features"))))
+
+    def save(self, path: str) -> None:
+        extra_trees.save_groups(SparkSession.getActiveSession(), self.groups, self.weights, f"{path}/trees")
+
+    @classmethod
+    def load(cls, path: str) -> "ExtraTreesCandidate":
+        return cls(*extra_trees.load_groups(SparkSession.getActiveSession(), f"{path}/trees"))
+
+
 def fit_candidate(name: str, train: DataFrame, settings: CandidateSettings = CandidateSettings()) -> Candidate:
     """Fit candidate ``name`` on ``train`` (``features`` vector, ``label_idx``)."""
     n = train.count()
@@ -289,10 +317,13 @@ def fit_candidate(name: str, train: DataFrame, settings: CandidateSettings = Can
         lr = LogisticRegression(family="multinomial", regParam=1.0 / (settings.logreg_c * n), elasticNetParam=0.0,
                                 standardization=False, maxIter=settings.logreg_iter, tol=1e-6, labelCol="label_idx")
         return PipelineCandidate(name, Pipeline(stages=[lr]).fit(train))
-    if name in ("rf", "et"):
+    if name == "et":
+        return ExtraTreesCandidate(*extra_trees.fit_groups(train, N_CLASSES, settings.trees, SEED, settings.leaf_rows, settings.et_depth,
+                                                           settings.parallel_fits))
+    if name == "rf":
         weighted = balanced_weights(train)
         rf = RandomForestClassifier(numTrees=settings.trees, maxDepth=settings.max_depth,
-                                    featureSubsetStrategy="sqrt", bootstrap=(name == "rf"), weightCol="w",
+                                    featureSubsetStrategy="sqrt", weightCol="w",
                                     labelCol="label_idx", seed=SEED, minInstancesPerNode=settings.leaf_rows,
                                     maxMemoryInMB=settings.tree_memory_mb, cacheNodeIds=True)
         return PipelineCandidate(name, Pipeline(stages=[rf]).fit(weighted))
@@ -323,6 +354,8 @@ def save_candidate(model: Candidate, path: str) -> dict:
         return {"kind": "ovr", "name": model.name, "present": [m is not None for m in model.models]}
     if isinstance(model, KernelSvcCandidate):
         return {"kind": "svc", "name": "svc"}
+    if isinstance(model, ExtraTreesCandidate):
+        return {"kind": "et", "name": "et"}
     return {"kind": "pipeline", "name": model.name}
 
 
@@ -332,4 +365,6 @@ def load_candidate(desc: dict, path: str) -> Candidate:
         return OneVsRestCandidate.load(desc["name"], path, desc["present"])
     if kind == "svc":
         return KernelSvcCandidate.load(path)
+    if kind == "et":
+        return ExtraTreesCandidate.load(path)
     return PipelineCandidate.load(desc["name"], path)

@@ -21,6 +21,8 @@ from barsignal.params import (
 )
 from barsignal.session import folder_key, output_dir, stored
 from barsignal.sources import bars as bar_source
+from barsignal.sources import provider_files
+from barsignal.sources.reports import write_report
 from barsignal.sources.tables import load
 
 
@@ -42,6 +44,28 @@ def bar_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None)
     return cleaned
 
 
+def provider_file_ingest(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Load the provider's ``<SYMBOL>_<interval>.csv`` files under ``folder`` into the clean table,
+    whatever their headers look like, by the rules of :func:`bar_ingest`.
+
+    A file without a required column is set aside and the others load; if none loads, the job fails
+    with the columns that are missing. Writes a report of all files (``status``, ``missing``) and a
+    summary of loaded and total files beside the table.
+    """
+    path = out_path or output_dir(spark, "tables", folder_key(folder), "clean_bars")
+    headers = stored(provider_files.file_headers(spark, folder), "file-headers")
+    status = F.when(F.size("missing") == 0, "loaded").otherwise("set aside")
+    report = write_report(headers.select("file", "symbol", "interval", status.alias("status"), "missing"), f"{path}_files")
+    counts = report.agg(F.count_if(F.col("status") == "loaded").alias("loaded"), F.count("*").alias("total"))
+    if not write_report(counts, f"{path}_summary").first()["loaded"]:
+        missing = headers.select(F.explode("missing").alias("column")).distinct().orderBy("column")
+        names = ", ".join(row["column"] for row in missing.collect())
+        raise provider_files.NoFileLoadedError(f"no file under {folder} has all columns; missing: {names or 'any file'}")
+    cleaned = stored(bar_source.clean_bars(provider_files.file_bars(spark, folder, headers)), "clean-bars")
+    bar_source.write_clean_bars(cleaned, path)
+    return cleaned
+
+
 def session_filter(spark: SparkSession, data_dir: str, session: SessionParams = SessionParams()) -> DataFrame:
     """Raw bars that start within the regular session, repeats kept."""
     return bar_source.session_filter(raw_bars(spark, data_dir), session)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -26,6 +25,7 @@ from barsignal.operators.splits import chronological_split
 from barsignal.params import RunParams
 from barsignal.plans.training import Pooled, pooled, vocabulary_of
 from barsignal.session import folder_key, output_dir
+from barsignal.sources.tables import contents_key
 
 
 @dataclass
@@ -38,6 +38,8 @@ class TrainingSet:
     test: DataFrame
     n_train: int
     n_test: int
+    contents: str
+    cached: list
     fitted: dict = field(default_factory=dict)
     kept: list = field(default_factory=list)
 
@@ -51,10 +53,15 @@ def data_key(data_dir: str) -> str:
 
 
 def training_set(spark: SparkSession, data_dir: str, run: RunParams = RunParams()) -> TrainingSet:
-    """The time-split model inputs of a data folder, built once per session."""
-    key = (id(spark), os.path.abspath(data_dir), run)
-    if key in _TRAINING_SETS:
-        return _TRAINING_SETS[key]
+    """The time-split model inputs of a data folder, kept in the session until its bars or weights change."""
+    key = (id(spark), data_key(data_dir), run)
+    contents = contents_key(spark, data_dir, ["bars", "weights"])
+    if known := _TRAINING_SETS.pop(key, None):
+        if known.contents == contents:
+            _TRAINING_SETS[key] = known
+            return known
+        for frame in known.cached:
+            frame.unpersist()
     p = pooled(spark, data_dir, run)
     split = chronological_split(p.rows, run.test_ratio).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = vocabulary_of(split.filter(F.col("part") == "train"))
@@ -69,7 +76,7 @@ def training_set(spark: SparkSession, data_dir: str, run: RunParams = RunParams(
     train = data.filter(F.col("part") == "train").drop("part")
     test = data.filter(F.col("part") == "test").drop("part")
     n_train, n_test = train.count(), test.count()
-    ts = TrainingSet(p, vocab, train, test, n_train, n_test)
+    ts = TrainingSet(p, vocab, train, test, n_train, n_test, contents, [p.series, split, data])
     _TRAINING_SETS[key] = ts
     return ts
 
@@ -103,7 +110,7 @@ def test_predictions(ts: TrainingSet, model: Candidate) -> DataFrame:
 def save_model(spark: SparkSession, data_dir: str, ts: TrainingSet, model: Candidate, kind: str = "models") -> str:
     path = output_dir(spark, kind, data_key(data_dir), model.name)
     meta = bundle_metadata(model.name, ts.vocabulary, ts.pooled.t1, ts.pooled.t2, RunParams().features,
-                           ts.n_train, ts.n_test, version=f"{model.name}-{data_key(data_dir)}")
+                           ts.n_train, ts.n_test, version=f"{model.name}-{data_key(data_dir)}-{ts.contents}")
     save_bundle(spark, model, path, meta)
     return path
 
@@ -193,9 +200,9 @@ class TrainingResult:
     training: TrainingSet
 
 
-def train(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> TrainingResult:
+def train(spark: SparkSession, data_dir: str, bundle_dir: str | None = None, run: RunParams = RunParams()) -> TrainingResult:
     """Fit all candidates, rank them, and save the champion bundle to ``bundle_dir``."""
-    ts = training_set(spark, data_dir)
+    ts = training_set(spark, data_dir, run)
     models = fit_all(ts)
     board_path = output_dir(spark, "reports", data_key(data_dir), "leaderboard")
     leaderboard(ts, models).write.mode("overwrite").parquet(board_path)
@@ -203,8 +210,8 @@ def train(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) ->
     board = spark.read.parquet(board_path)
     champion = pick_champion(board).first()["model"]
     path = bundle_dir or bundle_path(spark, data_dir)
-    meta = bundle_metadata(champion, ts.vocabulary, ts.pooled.t1, ts.pooled.t2, RunParams().features,
-                           ts.n_train, ts.n_test, version=f"{champion}-{data_key(data_dir)}")
+    meta = bundle_metadata(champion, ts.vocabulary, ts.pooled.t1, ts.pooled.t2, run.features,
+                           ts.n_train, ts.n_test, version=f"{champion}-{data_key(data_dir)}-{ts.contents}")
     bundle = save_bundle(spark, models[champion], path, meta)
     return TrainingResult(board, champion, bundle, ts)
 

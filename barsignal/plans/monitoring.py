@@ -3,7 +3,6 @@ and the one-run train / signal / monitor / gate job."""
 
 from __future__ import annotations
 
-import hashlib
 import json
 
 from pyspark.errors import AnalysisException
@@ -12,19 +11,19 @@ from pyspark.sql import functions as F
 
 from barsignal.models.bundle import Bundle, bundle_exists, load_bundle, save_bundle
 from barsignal.operators.drift import ks_drift, top_drifted
-from barsignal.operators.metrics import classification_report
+from barsignal.operators.metrics import classification_report, macro_scores
 from barsignal.operators.splits import baseline_current_split as split_periods
 from barsignal.params import FEATURE_COLUMNS, RunParams
 from barsignal.plans import market
 from barsignal.plans.logged import rank_by_weight, weighted_rows, with_totals
 from barsignal.plans.modelling import champion_bundle, data_key, train
-from barsignal.plans.scoring import component_rows, signal_now
+from barsignal.plans.scoring import component_rows, scorable_rows, signal_now
 from barsignal.plans.training import pooled
 from barsignal.plans.weights import refresh_weights, universe_quality
 from barsignal.session import output_dir
 from barsignal.sources.bars import write_clean_bars
 from barsignal.sources.reports import write_report
-from barsignal.sources.tables import load
+from barsignal.sources.tables import contents_key, load
 from barsignal.sources.weights import normalise_weights
 
 REPORT_COLUMNS = ("kind", "name", "ks_stat", "p_value", "drift_flag", "precision", "recall", "f1", "support")
@@ -101,38 +100,98 @@ def promotion_gate(spark: SparkSession, data_dir: str, drift_limit: int = 10, f1
     return write_report(gate, output_dir(spark, "reports", data_key(data_dir), "gate"))
 
 
+def _point_to(spark: SparkSession, published_dir: str, pointer: dict) -> None:
+    spark.createDataFrame([(json.dumps(pointer),)], "json string").coalesce(1).write.mode("overwrite").text(f"{published_dir}/current")
+
+
+def _pointer(spark: SparkSession, published_dir: str) -> dict | None:
+    try:
+        return json.loads(spark.read.text(f"{published_dir}/current").first()[0])
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def published_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the models published for a data folder lie."""
+    return output_dir(spark, "published", data_key(data_dir))
+
+
 def publish(spark: SparkSession, bundle: Bundle, published_dir: str, run_id: str) -> bool:
-    """Copy a bundle to ``published_dir/<run_id>`` and point ``published_dir/current`` at it.
-    A run already published is not published again."""
+    """Copy a bundle to ``published_dir/runs/<run_id>`` and point ``published_dir/current`` at it.
+
+    The bundle that it replaces stays, so that :func:`restore_replaced` can bring it back. A run that
+    is published already is not copied again.
+    """
     target = f"{published_dir}/runs/{run_id}"
     if not bundle_exists(spark, target):
         save_bundle(spark, bundle.model, target, dict(bundle.meta))
-    spark.createDataFrame([(json.dumps({"run_id": run_id, "path": target}),)], "json string").coalesce(1) \
-        .write.mode("overwrite").text(f"{published_dir}/current")
+    before = _pointer(spark, published_dir)
+    if before is None or before["run_id"] != run_id:
+        _point_to(spark, published_dir, {"run_id": run_id, "path": target, "replaced": before})
     return True
 
 
+def restore_replaced(spark: SparkSession, published_dir: str) -> Bundle:
+    """Publish the bundle again that the current one replaced, and return it."""
+    current = _pointer(spark, published_dir)
+    if not current or not current.get("replaced"):
+        raise ValueError(f"no replaced model to restore under {published_dir}")
+    _point_to(spark, published_dir, current["replaced"])
+    return load_bundle(spark, current["replaced"]["path"])
+
+
 def published_bundle(spark: SparkSession, published_dir: str) -> Bundle | None:
     """The currently published bundle, if any."""
-    try:
-        pointer = json.loads(spark.read.text(f"{published_dir}/current").first()[0])
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return load_bundle(spark, pointer["path"])
+    pointer = _pointer(spark, published_dir)
+    return load_bundle(spark, pointer["path"]) if pointer else None
+
+
+def labelled_f1(bars: DataFrame, labels: DataFrame, bundle: Bundle) -> tuple[float, int]:
+    """Macro F1 of a bundle on ``labels`` (``symbol``, ``timestamp``, ``label``) and the number of rows
+    it scored, with indicators in the bundle's own windows."""
+    rows = scorable_rows(bars, bundle).select("symbol", "timestamp", *FEATURE_COLUMNS)
+    scored = bundle.score_rows(rows.join(labels, ["symbol", "timestamp"])).select("label", F.col("action").alias("prediction"))
+    found = macro_scores(scored).first()
+    return (float(found["f1_macro"]), int(found["n"])) if found and found["n"] else (0.0, 0)
+
+
+def challenger_gate(spark: SparkSession, data_dir: str, min_gain: float = 0.0, run: RunParams = RunParams()) -> DataFrame:
+    """Train anew and publish the champion only if it passes the promotion gate and does at least
+    ``min_gain`` better in macro F1 than the published model, both on the newest fifth of the rows.
+
+    With nothing published the promotion gate alone decides. The published model stays as it was
+    unless the challenger is promoted; a replaced model can be restored. Writes the decision.
+    """
+    run_id = contents_key(spark, data_dir, ["bars", "weights"], run)
+    result = train(spark, data_dir, output_dir(spark, "runs", data_key(data_dir), run_id, "challenger"), run)
+    where = published_dir(spark, data_dir)
+    incumbent = published_bundle(spark, where)
+    labels = result.training.test.select("symbol", "timestamp", "label")
+    bars = market.clean(spark, data_dir, intervals=[run.interval], symbols=result.training.pooled.universe)
+    challenger_f1, n_test = labelled_f1(bars, labels, result.bundle)
+    incumbent_f1 = labelled_f1(bars, labels, incumbent)[0] if incumbent else None
+    gain = challenger_f1 - incumbent_f1 if incumbent else None
+    drift, quality = monitoring_rows(split_periods(result.training.pooled.rows, run.reference_ratio), result.bundle)
+    passed = gate_row(drift.unionByName(quality), run.drift_limit, run.f1_floor).first()["passed"]
+    promoted = bool(passed and (gain is None or gain >= min_gain))
+    if promoted:
+        publish(spark, result.bundle, where, run_id)
+    decision = spark.createDataFrame(
+        [(result.champion, challenger_f1, incumbent_f1, gain, n_test, promoted)],
+        "challenger string, challenger_f1 double, incumbent_f1 double, gain double, n_test bigint, promoted boolean",
+    )
+    return write_report(decision, output_dir(spark, "reports", data_key(data_dir), "challenger"))
 
 
 def train_monitor_gate(spark: SparkSession, data_dir: str, run: RunParams = RunParams(),
                        run_id: str | None = None) -> DataFrame:
     """Refresh weights, report the universe, ingest bars, train, signal, monitor and gate in one
-    run; publish the champion only when the gate passes. Without ``run_id``, the run is named after
-    the bars it read, so that new bars make a new run and a repeated one replaces nothing."""
+    run; publish the champion only when the gate passes. Without ``run_id``, the run is named after the
+    tables and settings it used, so that any change makes a new run and a repeated one replaces nothing."""
     if run_id is None:
-        state = market.raw_bars(spark, data_dir).agg(
-            F.count("*"), F.max("ingested_at"), F.sum(F.xxhash64("symbol", "timestamp", "close", "ingested_at").cast("decimal(38,0)"))
-        ).first()
-        run_id = f"{data_key(data_dir)}-{hashlib.sha1(str(tuple(state)).encode()).hexdigest()[:12]}"
+        run_id = f"{data_key(data_dir)}-{contents_key(spark, data_dir, ['bars', 'weights', 'holdings_pages'], run)}"
     base = output_dir(spark, "runs", run_id)
     refresh_weights(load(spark, data_dir, "holdings_pages")).write.mode("overwrite").parquet(f"{base}/weights")
     weights_file = load(spark, data_dir, "weights")
@@ -140,7 +199,7 @@ def train_monitor_gate(spark: SparkSession, data_dir: str, run: RunParams = RunP
     universe_quality(weights_file, raw, run.interval, run.max_symbols, run.expected_bars) \
         .write.mode("overwrite").parquet(f"{base}/universe_quality")
     write_clean_bars(market.clean(spark, data_dir), f"{base}/clean_bars")
-    result = train(spark, data_dir, bundle_dir=f"{base}/candidate")
+    result = train(spark, data_dir, f"{base}/candidate", run)
     result.board.write.mode("overwrite").parquet(f"{base}/leaderboard")
     bundle = result.bundle
     preds = component_rows(spark, data_dir, bundle, run)
@@ -150,7 +209,7 @@ def train_monitor_gate(spark: SparkSession, data_dir: str, run: RunParams = RunP
     gate = write_report(gate_row(report, run.drift_limit, run.f1_floor), f"{base}/gate").first()
     published = False
     if gate["passed"]:
-        published = publish(spark, bundle, output_dir(spark, "published"), run_id)
+        published = publish(spark, bundle, published_dir(spark, data_dir), run_id)
     totals = signal.select("wss", "signal").limit(1).collect()
     wss, sig = (totals[0]["wss"], totals[0]["signal"]) if totals else (0.0, "HOLD")
     return spark.createDataFrame(
@@ -167,7 +226,7 @@ def published_model_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     is published, the newest trained champion serves, and ``source`` says so. Writes the report with
     the model's version.
     """
-    bundle = published_bundle(spark, output_dir(spark, "published"))
+    bundle = published_bundle(spark, published_dir(spark, data_dir))
     source = "published" if bundle else "trained"
     bundle = bundle or champion_bundle(spark, data_dir)
     scored = component_rows(spark, data_dir, bundle, RunParams(max_symbols=None))

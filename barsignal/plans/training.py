@@ -53,6 +53,7 @@ class Pooled:
     t2: float
     n_values: int
     universe: list[str]
+    series: DataFrame
 
 
 def universe_series(spark: SparkSession, data_dir: str, run: RunParams = RunParams()) -> tuple[DataFrame, list[str]]:
@@ -77,7 +78,7 @@ def pooled_from_series(sf: DataFrame, symbols: list[str], params: FeatureParams
     rows = sf.filter(F.col(POS) > params.longest).withColumn(
         "action", label_action_dynamic("r_next", F.lit(t1), F.lit(t2))
     ).dropna(subset=["r_next", *FEATURE_COLUMNS])
-    return Pooled(rows.select(*POOLED_COLUMNS), t1, t2, m, symbols)
+    return Pooled(rows.select(*POOLED_COLUMNS), t1, t2, m, symbols, sf)
 
 
 def pooled(spark: SparkSession, data_dir: str, run: RunParams = RunParams()) -> Pooled:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsignal.session import prepare
 
@@ -30,7 +32,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_schema(spark: SparkSession, path: str):
-    """The schema of the Parquet data at ``path`` (read from its footers)."""
-    prepare(spark)
-    return spark.read.parquet(path).schema
+def contents_key(spark: SparkSession, data_dir: str, names: Iterable[str], *settings) -> str:
+    """A short key of the rows of some tables and of the settings of a run over them.
+
+    It changes when any value does, and stays the same when equal rows are written again or in
+    another order.
+    """
+    seen = []
+    for name in names:
+        table = load(spark, data_dir, name)
+        row = F.xxhash64(*table.columns).cast("decimal(38,0)")
+        seen.append((name, *table.agg(F.count("*"), F.sum(row)).first()))
+    return hashlib.sha1(repr((seen, settings)).encode()).hexdigest()[:12]

@@ -43,13 +43,12 @@ def test_candidate_interface(spark, separable, name):
     assert np.allclose(probs.sum(axis=1), 1.0, atol=1e-9)
     accuracy = np.mean([r["action"] == r["pred"] for r in rows])
     assert accuracy > 0.6, accuracy
-    if name != "svc":
-        path = tempfile.mkdtemp(prefix="bundle-")
-        bundle = save_bundle(spark, model, os.path.join(path, "b"), {"vocabulary": [], "t1": 0.001, "t2": 0.003})
-        back = load_bundle(spark, os.path.join(path, "b"))
-        again = np.array([r["probs"] for r in back.model.probabilities(separable).select("probs").collect()])
-        assert np.max(np.abs(again - probs)) == 0.0
-        assert isinstance(bundle, Bundle)
+    path = tempfile.mkdtemp(prefix="bundle-")
+    bundle = save_bundle(spark, model, os.path.join(path, "b"), {"vocabulary": [], "t1": 0.001, "t2": 0.003})
+    back = load_bundle(spark, os.path.join(path, "b"))
+    again = np.array([r["probs"] for r in back.model.probabilities(separable).select("probs").collect()])
+    assert np.max(np.abs(again - probs)) <= 1e-12
+    assert isinstance(bundle, Bundle)
 
 
 def test_unseen_symbol_gets_zero_one_hot(spark):

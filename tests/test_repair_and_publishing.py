@@ -12,7 +12,7 @@ from barsignal.models.candidates import CandidateSettings, fit_candidate, label_
 from barsignal.params import CLASS_ORDER, FEATURE_COLUMNS, FeatureParams
 from barsignal.plans.extras import GRIDS, hyperparameter_grid_search
 from barsignal.plans.market import quotes
-from barsignal.plans.monitoring import publish, published_model_signal
+from barsignal.plans.monitoring import publish, published_dir, published_model_signal
 from barsignal.plans.repair import repaired_hours
 from barsignal.session import output_dir
 
@@ -59,7 +59,7 @@ def test_the_published_model_serves(spark):
     served = []
     for version, t1 in (("first", 0.001), ("second", 0.002)):
         meta = bundle_metadata("logreg", [], t1, 0.003, FeatureParams(), 100, 0, version)
-        publish(spark, Bundle(model, meta), output_dir(spark, "published"), version)
+        publish(spark, Bundle(model, meta), published_dir(spark, data), version)
         served.append(published_model_signal(spark, data).collect())
         report = spark.read.json(f"{output_dir(spark, 'reports')}/*/served_signal")
         assert {r.model_version for r in report.select("model_version").distinct().collect()} == {version}
