@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignal.llm import mixture, near_duplicates, packing, quality, secret_scan
+from barsignal.llm.id_filter import with_possibly_in
 from barsignal.llm.jobs import GOOD, training_labels
 from barsignal.session import stored
 from barsignal.sources.tables import load
@@ -25,8 +26,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Of several rows with that id one is kept. Rows without an id are in no group and all stay.
     """
     groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Nearly all texts that stay are in neither table, and pass without a shuffle.
+    marked = with_possibly_in(docs, copies.union(repeated), "_checked")
+    checked = marked.where("_checked").drop("_checked").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return marked.where("not _checked").drop("_checked").unionByName(checked)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
