@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,10 @@ from barsignal.session import stored
 #: Texts compared with each other in one tile; larger groups are cut into a grid of tiles.
 TILE_ROWS = 400
 
+#: Counters that tell common shingles from others. Shingles share them by hash, so what stands out is
+#: found in more than a few texts of a thousand, however many there are.
+COUNTERS = 1 << 18
+
 
 def _sets(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's shingles as sorted distinct hashes, and their lengths in bytes."""
@@ -38,14 +43,34 @@ def _bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(marks).tobytes()
 
 
-def _describe(width: int, percent: int) -> Callable:
+def _how_common(texts: DataFrame, width: int) -> np.ndarray:
+    """For each counter, how many times its count doubles the mean of all, from 0 to 15."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for shingles, _ in _sets(batch.column(0), width):
+                np.add.at(counts, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    counts = np.zeros(COUNTERS)
+    for row in texts.mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
+        counts[row["counter"]] = row["n"]
+    return np.clip(np.log2(np.maximum(counts / max(counts.mean(), 1), 1)), 0, 15).astype(np.uint64)
+
+
+def _describe(width: int, percent: int, common: Broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for shingles, lengths in _sets(batch.column(1), width):
                 n = len(shingles)
-                # Long shingles first: they are made of rare words, so few texts share them by chance.
-                order = (np.uint64(0xFFFF) - np.minimum(lengths, 0xFFFF).astype(np.uint64)) << np.uint64(48) | shingles >> np.uint64(16)
+                # Common shingles come last, and long ones before short ones, which are made of common
+                # words: so few texts have a leading shingle in common by chance.
+                times = common.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+                short = np.uint64(0xFFF) - np.minimum(lengths, 0xFFF).astype(np.uint64)
+                order = times << np.uint64(60) | short << np.uint64(48) | shingles >> np.uint64(16)
                 leading = n - -(-n * percent // 100) + 1 if n else 0
                 keys = np.sort(np.partition(order, leading - 1)[:leading]) if leading < n else order
                 digest = [int(mix(shingles ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in (1, 2)]
@@ -152,14 +177,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     1. Texts with equal sets are represented by the least doc_id among them.
     2. Two similar sets share one of the leading shingles of any common order, so texts meet at the
-       least text that has a leading shingle in common with them.
+       least text that has a leading shingle in common with them. Shingles that many texts have come
+       last in this order; it decides how many texts meet, not which are linked.
     3. Texts that meet are compared in tiles of neighbouring sizes, by bit counts that bound their
        overlap from above; large tiles are cut into a grid.
     4. The shingles of what remains are intersected exactly, and links joined to components.
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    common = source.sparkSession.sparkContext.broadcast(_how_common(source.select("text"), width))
     sets = stored(
-        source.mapInArrow(_describe(width, percent), "doc_id long, n long, first long, second long, keys array<long>, bitmap binary"),
+        source.mapInArrow(_describe(width, percent, common), "doc_id long, n long, first long, second long, keys array<long>, bitmap binary"),
         "shingle-sets",
     )
     same = ["n", "first", "second"]
