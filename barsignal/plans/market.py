@@ -273,7 +273,7 @@ def change_frame(bars_1h: DataFrame) -> DataFrame:
     pct = F.when(
         F.col("prev_close").isNull(), F.lit(0.0)
     ).otherwise(F.lit(100.0) * F.try_divide(F.col("close") - F.col("prev_close"), F.col("prev_close")))
-    return sf.select("symbol", "interval", "timestamp", "close", pct.alias("change_pct")).withColumn(
+    return sf.select("symbol", "interval", "timestamp", "next_timestamp", POS, "close", pct.alias("change_pct")).withColumn(
         "action", rule_action("change_pct")
     )
 

@@ -73,6 +73,18 @@ def index_signal_now(spark: SparkSession, data_dir: str, bundle: Bundle | None =
     return write_report(out, output_dir(spark, "reports", data_key(data_dir), "signal"))
 
 
+def backtest_series(bars: DataFrame, weights: DataFrame, scored: DataFrame, params: SignalParams = SignalParams(),
+                    with_predictions: bool = True) -> DataFrame:
+    """The index signal at each bar time of the first weights symbol that has bars, from every symbol's latest
+    scored row (``symbol``, ``usable_at``, ``action``, ``confidence``) that was usable then."""
+    with_bars = weights.join(bars.select("symbol").distinct(), "symbol", "left_semi")
+    anchor = with_bars.orderBy("first_line", "symbol").limit(1).select("symbol")
+    timeline = bars.join(anchor, "symbol", "left_semi").select(F.col("timestamp").alias("t")).distinct()
+    aligned = asof_fill(timeline, scored, "symbol", "usable_at", ["action", "confidence"])
+    series = signal_series(aligned, weights, params=params, with_predictions=with_predictions)
+    return series.select(F.col("t").alias("timestamp"), "wss", "signal", "num_symbols", *["predictions"] * with_predictions)
+
+
 def signal_backtest(spark: SparkSession, data_dir: str, params: SignalParams = SignalParams(),
                     run: RunParams = RunParams(), bundle: Bundle | None = None) -> DataFrame:
     """The index signal at every past instant of the anchor timeline, each symbol contributing
@@ -86,12 +98,7 @@ def signal_backtest(spark: SparkSession, data_dir: str, params: SignalParams = S
     scored = bundle.score_rows(rows.select("symbol", "timestamp", "next_timestamp", *FEATURE_COLUMNS)).select(
         "symbol", F.col("next_timestamp").alias("usable_at"), "action", "confidence"
     )
-    with_bars = weights.join(bars.select("symbol").distinct(), "symbol", "left_semi")
-    anchor = with_bars.orderBy("first_line", "symbol").limit(1).select("symbol")
-    timeline = bars.join(anchor, "symbol", "left_semi").select(F.col("timestamp").alias("t")).distinct()
-    aligned = asof_fill(timeline, scored, "symbol", "usable_at", ["action", "confidence"])
-    series = signal_series(aligned, weights, params=params)
-    return series.select(F.col("t").alias("timestamp"), "wss", "signal", "num_symbols", "predictions")
+    return backtest_series(bars, weights, scored, params)
 
 
 def bar_request_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignal.functions.actions import rule_action, stance_of_score
-from barsignal.operators.asof import asof_fill
-from barsignal.operators.positions import time_bucket, with_positions
+from barsignal.functions.actions import index_signal, rule_action, stance_of_score
+from barsignal.operators.positions import POS, time_bucket, with_positions
+from barsignal.operators.running import with_running
 from barsignal.params import SignalParams
-from barsignal.plans.logged import signal_series, weighted_rows, with_totals
+from barsignal.plans.logged import weighted_rows, with_totals
 from barsignal.plans.market import change_frame, clean, quotes
+from barsignal.plans.performance import EXACT
 from barsignal.sources.tables import load
 from barsignal.sources.weights import normalise_weights
 
@@ -28,14 +29,20 @@ def market_snapshot_signal(spark: SparkSession, data_dir: str, params: SignalPar
 
 
 def rule_based_backtest(spark: SparkSession, data_dir: str, params: SignalParams = SignalParams()) -> DataFrame:
-    """Weighted rule-based actions at every past hour, each symbol using its latest bar."""
+    """Weighted rule-based actions at every past hour, each symbol using its latest bar.
+
+    A symbol's contribution enters the score at its bar and leaves it at its next one, so the score is a
+    running sum of these changes and no row is made for hours in which a symbol has no bar.
+    """
     weights = normalise_weights(load(spark, data_dir, "weights"))
     bars = clean(spark, data_dir, intervals=["1h"]).join(weights.select("symbol"), "symbol", "left_semi")
-    acts = change_frame(bars).select("symbol", "timestamp", "action", F.lit(None).cast("double").alias("confidence"))
-    timeline = acts.select(F.col("timestamp").alias("t")).distinct()
-    aligned = asof_fill(timeline, acts, "symbol", "timestamp", ["action", "confidence"])
-    series = signal_series(aligned, weights, params=params, with_predictions=False)
-    return series.select(F.col("t").alias("timestamp"), "wss", "num_symbols", "signal")
+    acts = weighted_rows(change_frame(bars), weights, "action").withColumn("contrib", F.col("contrib").cast(EXACT))
+    enters = F.struct(F.col("timestamp").alias("t"), F.col("contrib").alias("wss"), (F.col(POS) == 1).cast("long").alias("symbols"))
+    leaves = F.struct(F.col("next_timestamp").alias("t"), (-F.col("contrib")).cast(EXACT).alias("wss"), F.lit(0).cast("long").alias("symbols"))
+    changes = acts.select(F.inline(F.array(enters, leaves))).where("t is not null")
+    totals = changes.groupBy("t").agg(F.sum("wss").cast(EXACT).alias("wss"), F.sum("symbols").alias("num_symbols"))
+    series = with_running(totals, [], ["t"], time_bucket("t"), "sum", ["wss", "num_symbols"]).withColumn("wss", F.col("wss").cast("double"))
+    return series.select(F.col("t").alias("timestamp"), "wss", "num_symbols", index_signal("wss", params).alias("signal"))
 
 
 def signal_changes(spark: SparkSession, data_dir: str, params: SignalParams = SignalParams()) -> DataFrame:
