@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -57,7 +58,9 @@ def cover_tree(points: np.ndarray, rows: np.ndarray, centre: np.ndarray) -> Node
 def _bound(a: Node, b: Node) -> float:
     """No inner product of a row of ``a`` and a row of ``b`` is larger."""
     sizes = np.sqrt((a.centre**2).sum()), np.sqrt((b.centre**2).sum())
-    return float(a.centre @ b.centre + a.radius * sizes[1] + b.radius * sizes[0] + a.radius * b.radius) * (1 + 1e-12) + 1e-6
+    # Rounding errors grow with the terms, not with their sum, which may be small or negative.
+    slack = 1e-11 * (sizes[0] + a.radius) * (sizes[1] + b.radius) + 1e-6
+    return float(a.centre @ b.centre + a.radius * sizes[1] + b.radius * sizes[0] + a.radius * b.radius + slack)
 
 
 class Search:
@@ -170,25 +173,34 @@ def largest_inner_products(vectors: DataFrame, k: int) -> DataFrame:
             "score": np.concatenate([np.empty(0), *found.scores]).astype(np.int64),
         })
 
-    def searched(queries: DataFrame) -> DataFrame:
-        """``queries``: query_id, query, worst, target."""
-        parted = queries.join(F.broadcast(split.select(F.col("cell").alias("target"), "parts")), "target")
-        parted = parted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-        pairs = parted.groupBy("target", "part").cogroup(points.groupBy("target", "part"))
+    def searched(queries: DataFrame, asked: Counter[int]) -> DataFrame:
+        """``queries``: query_id, query, worst, target. ``asked``: how many of them go to each cell."""
+        # Each part of a cell meets its queries in blocks, so that neither side of a task grows with the table.
+        sizes = [(cell, parts[cell], -(-count // CELL_ROWS)) for cell, count in asked.items()]
+        plan = F.broadcast(spark.createDataFrame(sizes, "target int, parts int, blocks int"))
+        numbers = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        parted = queries.join(plan, "target").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks").cast("int"))
+        parted = parted.withColumn("part", numbers("parts")).drop("parts", "blocks")
+        met = points.join(plan, "target").withColumn("block", numbers("blocks")).drop("parts", "blocks")
+        pairs = parted.groupBy("target", "part", "block").cogroup(met.groupBy("target", "part", "block"))
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         hits = pairs.applyInArrow(search, "query_id long, vec_id long, score long")
         return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
     first = dealt.where("is_query").groupBy("vec_id").agg(F.min(F.struct("vector", "cell")).alias("row"))
     queries = first.select(F.col("vec_id").alias("query_id"), F.col("row.vector").alias("query"), F.col("row.cell").alias("from_cell"))
-    home = stored(searched(queries.withColumn("worst", F.lit(float("-inf"))).withColumnRenamed("from_cell", "target")), "own-cells")
+    asking = Counter({row.from_cell: row["count"] for row in queries.groupBy("from_cell").count().collect()})  # MOST_CENTRES rows
+    home = stored(searched(queries.withColumn("worst", F.lit(float("-inf"))).withColumnRenamed("from_cell", "target"), asking), "own-cells")
     kth = home.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("worst"))
     queries = queries.join(kth, "query_id", "left").fillna(float("-inf"), ["worst"])
     worst = queries.groupBy("from_cell").agg(F.min("worst").alias("worst")).collect()  # MOST_CENTRES rows
     nodes = {cell: Node(np.empty(0), centres[cell], radius[cell]) for cell in radius} if wanted else {}
     open_pairs = [(row.from_cell, cell) for row in worst for cell in nodes if cell != row.from_cell and _bound(nodes[row.from_cell], nodes[cell]) >= row.worst]
     ways = spark.createDataFrame(open_pairs, "from_cell int, target int")
-    away = searched(queries.join(F.broadcast(ways), "from_cell").select("query_id", "query", "worst", "target"))
+    asked: Counter[int] = Counter()
+    for start, cell in open_pairs:
+        asked[cell] += asking[start]
+    away = searched(queries.join(F.broadcast(ways), "from_cell").select("query_id", "query", "worst", "target"), asked)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     every = home.unionByName(away).withColumn("rank", F.row_number().over(best))
     return every.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -13,10 +13,7 @@ ASSIGN = (
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 #: Strings that could be keys: long, unbroken, with a digit and a letter or with letters of both cases.
-CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Z+/_a-z-]{0,200}[0-9])(?=[0-9+/_-]{0,200}[A-Za-z])"
-    r"|(?=[a-z+/_-]{0,200}[A-Z])(?=[A-Z+/_-]{0,200}[a-z]))[A-Za-z0-9+/_-]{20,}"
-)
+LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 SPAN = "array<struct<start:int,kind:int,end:int,found:string>>"
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
@@ -32,6 +29,10 @@ ENCODINGS = (
     (r"^[A-Za-z0-9+/]+$", UPPER + LOWER + DIGITS + "+/"),
     (r"^", UPPER + LOWER + DIGITS + "+/_-"),
 )
+#: Classes of characters that words and names use more or less often than keys do.
+CLASSES = ("AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "aeiou", "bcdfghjklmnpqrstvwxyz", DIGITS, "+/_-")
+#: A string this unlikely to be random is never taken for a key, however few others like it there are.
+STRUCTURED = 0.001
 
 
 def _matches(text: Column, pattern: str, kind: int, least: int = 0) -> Column:
@@ -58,13 +59,19 @@ def normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.greatest(F.lit(-700.0), F.least(F.lit(700.0), 1.5976 * z + 0.07056 * z * z * z))))
 
 
+def chi_squared_tail(value: Column, freedom: Column) -> Column:
+    """Probability that a chi-squared variable exceeds ``value``, by Wilson and Hilferty's cube root."""
+    spread = 2 / (9 * freedom)
+    return normal_tail((F.cbrt(value / freedom) - (1 - spread)) / F.sqrt(spread))
+
+
 def randomness(found: Column) -> Column:
-    """Joint p-value of three tests of whether a string is a random draw from its encoding.
+    """Joint p-value of four tests of whether a string is a random draw from its encoding.
 
     The encoding is the smallest alphabet that holds all characters. The tests are chi-squared for
-    equal use of the alphabet, the number of runs above and below its middle, and the correlation
-    of neighbouring characters; Fisher's method joins them. Words, names and paths give small
-    values, keys do not.
+    equal use of the alphabet and of its classes (capitals, vowels, digits and so on), the number of
+    runs above and below its middle, and the correlation of neighbouring characters; Fisher's method
+    joins them. Words, names and paths give small values, keys do not.
     """
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, characters in reversed(ENCODINGS[:-1]):
@@ -78,17 +85,18 @@ def randomness(found: Column) -> Column:
             F.split(known, ""), F.lit(0.0),
             lambda total, c: total + F.pow(n - F.length(F.replace(found, c, F.lit(""))), 2.0),
         )
-        freedom = size - 1
-        spread = 2 / (9 * freedom)
-        uniform = (F.cbrt((size / n * squares - n) / freedom) - (1 - spread)) / F.sqrt(spread)
+        held = lambda string, characters: (F.length(string) - F.length(F.translate(string, characters, ""))).cast("double")
+        shares = [(held(found, c), n * held(known, c) / size) for c in CLASSES]
+        uneven = sum((F.when(e > 0, (o - e) * (o - e) / e).otherwise(0.0) for o, e in shares), F.lit(0.0))
+        used = sum((F.when(e > 0, 1.0).otherwise(0.0) for _, e in shares), F.lit(0.0))
         pairs = F.arrays_zip(F.slice(codes, 1, F.length(found) - 1).alias("a"), following.alias("b"))
         changes = F.aggregate(pairs, F.lit(0.0), lambda t, p: t + F.when((p["a"] > 0) != (p["b"] > 0), 1.0).otherwise(0.0))
         product = F.aggregate(pairs, F.lit(0.0), lambda t, p: t + p["a"] * p["b"])
         runs = (changes - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
         serial = product / ((size * size - 1) / 12 * F.sqrt(n - 1))
-        chances = [normal_tail(uniform), 2 * normal_tail(F.abs(runs)), 2 * normal_tail(F.abs(serial))]
+        chances = [chi_squared_tail(size / n * squares - n, size - 1), chi_squared_tail(uneven, used - 1), 2 * normal_tail(F.abs(runs)), 2 * normal_tail(F.abs(serial))]
         half = -sum((F.log(F.greatest(F.lit(1e-300), F.least(F.lit(1.0), p))) for p in chances), F.lit(0.0))
-        return F.exp(-half) * (1 + half + half * half / 2)
+        return F.exp(-half) * (1 + half + half * half / 2 + half * half * half / 6)
 
     return F.element_at(F.transform(F.array(alphabet), tests), 1)
 
@@ -99,7 +107,11 @@ def _length_class(found: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    return _matches(text, CANDIDATE, KINDS.index("random"))
+    def mixed(span: Column) -> Column:
+        digit, small, capital = (F.rlike(span["found"], F.lit(c)) for c in ("[0-9]", "[a-z]", "[A-Z]"))
+        return digit & (small | capital) | small & capital
+
+    return F.filter(_matches(text, LONG, KINDS.index("random")), mixed)
 
 
 def structure_thresholds(docs: DataFrame, rate: float = 0.01) -> dict[int, float]:
@@ -124,23 +136,24 @@ def with_secret_spans(docs: DataFrame, thresholds: dict[int, float]) -> DataFram
     """Add ``secret_spans``: start, kind (index in ``KINDS``), end and string of every secret in ``text``.
 
     Assignments of passwords and tokens, cloud access keys and long hexadecimal strings are always
-    found. Other long strings are found if ``thresholds`` does not set them aside as structured and
-    they overlap none of the former. Positions count code points from 0, ends are exclusive, and
+    found. Other long strings are found if neither ``thresholds`` nor ``STRUCTURED`` sets them aside
+    and they overlap none of the former. Positions count code points from 0, ends are exclusive, and
     spans are ordered by start, then kind. A null or empty text has no spans.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(_matches(text, ASSIGN, 0, 6), _matches(text, ACCESS, 1), _matches(text, HEX, 2))
-    limit = F.create_map(*(F.lit(x) for pair in thresholds.items() for x in pair)) if thresholds else None
+    limits = F.create_map(*(F.lit(x) for pair in ({-1: STRUCTURED} | thresholds).items() for x in pair))
+    # Longer than every name in the table, so these clash with none.
+    first, more = (name + "_" * max(map(len, docs.columns)) for name in ("base", "more"))
 
     def is_key(span: Column) -> Column:
-        free = ~F.exists("secret_base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
-        if limit is None:
-            return free
-        return free & (randomness(span["found"]) > F.coalesce(F.try_element_at(limit, _length_class(span["found"])), F.lit(0.0)))
-
-    found = docs.drop("secret_spans").withColumn("secret_base", base).withColumn("secret_more", _candidates(text))
-    spans = F.array_sort(F.concat("secret_base", F.filter("secret_more", is_key)))
-    return found.withColumn("secret_spans", spans).drop("secret_base", "secret_more")
+        free = ~F.exists(first, lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
+        limit = F.coalesce(F.try_element_at(limits, _length_class(span["found"])), F.lit(0.0))
+        return free & (randomness(span["found"]) > F.greatest(limit, F.lit(STRUCTURED)))
+
+    found = docs.drop("secret_spans").withColumn(first, base).withColumn(more, _candidates(text))
+    spans = F.array_sort(F.concat(first, F.filter(more, is_key)))
+    return found.withColumn("secret_spans", spans).drop(first, more)
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
