@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,15 +56,21 @@ def _matches(text: Column, pattern: str, kind: int, least: int = 0) -> Column:
     return F.when(F.rlike(text, regex), walked).otherwise(none)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def normal_tail(z: Column) -> Column:
     """Probability that a standard normal value exceeds ``z``, to about 0.0002."""
-    return 1 / (1 + F.exp(F.greatest(F.lit(-700.0), F.least(F.lit(700.0), 1.5976 * z + 0.07056 * z * z * z))))
+    power = lambda z: F.greatest(F.lit(-700.0), F.least(F.lit(700.0), 1.5976 * z + 0.07056 * z * z * z))
+    return 1 / (1 + F.exp(_once(z, power)))
 
 
 def chi_squared_tail(value: Column, freedom: Column) -> Column:
     """Probability that a chi-squared variable exceeds ``value``, by Wilson and Hilferty's cube root."""
-    spread = 2 / (9 * freedom)
-    return normal_tail((F.cbrt(value / freedom) - (1 - spread)) / F.sqrt(spread))
+    score = lambda spread: (F.cbrt(value / freedom) - (1 - spread)) / F.sqrt(spread)
+    return normal_tail(_once(2 / (9 * freedom), score))
 
 
 def randomness(found: Column) -> Column:
@@ -85,20 +93,20 @@ def randomness(found: Column) -> Column:
             F.split(known, ""), F.lit(0.0),
             lambda total, c: total + F.pow(n - F.length(F.replace(found, c, F.lit(""))), 2.0),
         )
-        held = lambda string, characters: (F.length(string) - F.length(F.translate(string, characters, ""))).cast("double")
-        shares = [(held(found, c), n * held(known, c) / size) for c in CLASSES]
-        uneven = sum((F.when(e > 0, (o - e) * (o - e) / e).otherwise(0.0) for o, e in shares), F.lit(0.0))
-        used = sum((F.when(e > 0, 1.0).otherwise(0.0) for _, e in shares), F.lit(0.0))
+        held = lambda string, characters: (F.length(string) - F.length(F.call_function("translate", string, characters, F.lit("")))).cast("double")
+        classes = F.filter(F.array(*map(F.lit, CLASSES)), lambda c: held(known, c) > 0)
+        expected = lambda c: n * held(known, c) / size
+        uneven = F.aggregate(classes, F.lit(0.0), lambda total, c: total + F.pow(held(found, c) - expected(c), 2.0) / expected(c))
         pairs = F.arrays_zip(F.slice(codes, 1, F.length(found) - 1).alias("a"), following.alias("b"))
         changes = F.aggregate(pairs, F.lit(0.0), lambda t, p: t + F.when((p["a"] > 0) != (p["b"] > 0), 1.0).otherwise(0.0))
         product = F.aggregate(pairs, F.lit(0.0), lambda t, p: t + p["a"] * p["b"])
         runs = (changes - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
         serial = product / ((size * size - 1) / 12 * F.sqrt(n - 1))
-        chances = [chi_squared_tail(size / n * squares - n, size - 1), chi_squared_tail(uneven, used - 1), 2 * normal_tail(F.abs(runs)), 2 * normal_tail(F.abs(serial))]
-        half = -sum((F.log(F.greatest(F.lit(1e-300), F.least(F.lit(1.0), p))) for p in chances), F.lit(0.0))
-        return F.exp(-half) * (1 + half + half * half / 2 + half * half * half / 6)
+        chances = [chi_squared_tail(size / n * squares - n, size - 1), chi_squared_tail(uneven, F.size(classes) - 1), 2 * normal_tail(F.abs(runs)), 2 * normal_tail(F.abs(serial))]
+        evidence = F.aggregate(F.array(*chances), F.lit(0.0), lambda total, p: total - F.log(F.greatest(F.lit(1e-300), F.least(F.lit(1.0), p))))
+        return _once(evidence, lambda x: F.exp(-x) * (1 + x + x * x / 2 + x * x * x / 6))
 
-    return F.element_at(F.transform(F.array(alphabet), tests), 1)
+    return _once(alphabet, tests)
 
 
 def _length_class(found: Column) -> Column:
