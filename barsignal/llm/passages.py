@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignal.llm.id_filter import possibly_in
@@ -65,8 +65,9 @@ def chains(here: np.ndarray, there: np.ndarray, least: int) -> list[tuple[np.nda
 
     A chain scores the words its seeds match less the cost of gaps. The best chain that ends in a
     match extends the best one to its left in both texts, which a Fenwick tree of prefix maxima over
-    the other text's positions finds in logarithmic time. Chains shorter than ``least`` words are
-    left out; every match belongs to one chain at most.
+    the other text's positions finds in logarithmic time. Chains that cannot reach ``least`` words,
+    or whose seeds match fewer than a quarter of them, are left out; every match belongs to one
+    chain at most.
     """
     order = np.lexsort((-there, here))
     here, there = here[order], there[order]
@@ -98,8 +99,12 @@ def chains(here: np.ndarray, there: np.ndarray, least: int) -> list[tuple[np.nda
             used[last] = True
             path.append(last)
             last = before[last]
-        if len(path) > 1 and here[path[0]] - here[path[-1]] + SEED_WORDS + 2 * MARGIN >= least:
-            out.append((here[path[::-1]], there[path[::-1]]))
+        if not path:
+            continue
+        a, b = here[path[::-1]], there[path[::-1]]
+        matched = SEED_WORDS + int(np.minimum(np.diff(a), SEED_WORDS).sum())
+        if matched >= least // 4 and a[-1] - a[0] + SEED_WORDS + 2 * MARGIN >= least:
+            out.append((a, b))
     return out
 
 
@@ -154,13 +159,10 @@ def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> D
     around each chain are aligned.
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    seeds = stored(source.mapInArrow(_sample, "doc_id long, seed long, at int"), "seeds")
-    firsts = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("other"), F.min_by("at", "doc_id").alias("other_at"), F.max("doc_id").alias("last")
-    )
-    firsts = firsts.where("last > other").drop("last")
-    shared = seeds.join(firsts, "seed").where("doc_id > other")
-    pairs = shared.groupBy("doc_id", "other").agg(F.collect_set(F.struct("at", "other_at")).alias("seeds"))
+    seeds = source.mapInArrow(_sample, "doc_id long, seed long, at int")
+    earlier = Window.partitionBy("seed").orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    firsts = seeds.select("doc_id", "at", F.first("doc_id").over(earlier).alias("other"), F.first("at").over(earlier).alias("other_at"))
+    pairs = firsts.where("doc_id > other").groupBy("doc_id", "other").agg(F.collect_set(F.struct("at", "other_at")).alias("seeds"))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
