@@ -179,7 +179,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> D
             names = ["doc_id", "other", "a0", "a1", "b0", "b1", "here", "there"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    found = pairs.where(F.size("seeds") > 1).mapInArrow(
+    found = pairs.where(F.size("seeds") * SEED_WORDS >= least // 4).mapInArrow(
         chained, "doc_id long, other long, a0 long, a1 long, b0 long, b1 long, here binary, there binary"
     )
     found = stored(found, "chains")
@@ -189,14 +189,14 @@ def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> D
     ))).select("col.*").distinct()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words of each wanted span."""
+        """The words of each wanted span, as hashes of 32 bits: enough to compare one word with one other."""
         last, words = None, np.empty(0, np.uint64)
         for batch in batches:
             spans = []
             for row, (doc_id, start, end) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(3)))):
                 if doc_id != last:
                     last, words = doc_id, word_hashes(batch.column(3)[row : row + 1])[0]
-                spans.append(words[start:end].tobytes())
+                spans.append(words[start:end].astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(spans, pa.binary())], ["doc_id", "start", "end", "words"])
 
     wanted = sides.select("doc_id").distinct()
@@ -211,7 +211,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> D
     def aligned(a: pa.Array, b: pa.Array, here: pa.Array, there: pa.Array) -> pa.Array:
         out = []
         for row in zip(a, b, here, there):
-            kinds = (np.uint64, np.uint64, np.int64, np.int64)
+            kinds = (np.uint32, np.uint32, np.int64, np.int64)
             out.append(align(*(np.frombuffer(value.as_py(), kind) for value, kind in zip(row, kinds))))
         columns = list(zip(*out)) or [[]] * 5
         names = ["a0", "a1", "b0", "b1", "identity"]
