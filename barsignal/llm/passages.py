@@ -166,10 +166,15 @@ def repeated_passages(docs: DataFrame, least: int = 50, alike: float = 0.8) -> D
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, other, matches in zip(*(column.to_pylist() for column in batch.columns)):
-                here, there = (np.array([m[name] for m in matches]) for name in ("at", "other_at"))
-                for a, b in chains(here, there, least):
+            rows, matches = [], batch.column(2)
+            firsts = matches.offsets.to_numpy()
+            at, other_at = (column.to_numpy(zero_copy_only=False).astype(np.int64) for column in matches.values.flatten())
+            for doc_id, other, start, stop in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), firsts[:-1], firsts[1:]):
+                for a, b in chains(at[start:stop], other_at[start:stop], least):
+                    # Aligning needs only the first and last of the seeds at one distance.
+                    turns = np.diff(b - a) != 0
+                    kept = np.append(True, turns) | np.append(turns, True)
+                    a, b = a[kept], b[kept]
                     # From here on positions count from the start of the cut words.
                     a0, b0 = max(0, int(a[0]) - MARGIN), max(0, int(b[0]) - MARGIN)
                     ends = int(a[-1]) + SEED_WORDS + MARGIN, int(b[-1]) + SEED_WORDS + MARGIN
