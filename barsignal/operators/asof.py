@@ -37,10 +37,13 @@ def asof_fill(
     t_col: str = "t",
     chunk_unit: str = "day",
     tie_break: Sequence[str] = (),
+    persist: bool = True,
 ) -> DataFrame:
     """Rows ``(t_col, key, *payload)``: per instant and key, the latest event with
     ``time <= t_col``. ``timeline`` needs a column ``t_col`` of distinct instants; ``payload``
-    may include ``time`` itself. ``tie_break`` orders events that share a time (last wins)."""
+    may include ``time`` itself. ``tie_break`` orders events that share a time (last wins). Both inputs
+    are read several times; they are persisted for that unless the caller has done so and sets
+    ``persist`` to false."""
     if chunk_unit not in _STEP:
         raise ValueError(f"chunk_unit must be one of {sorted(_STEP)}")
     payload = list(payload)
@@ -52,9 +55,9 @@ def asof_fill(
         *[F.col(c).alias(f"_tb{i}") for i, c in enumerate(tie_break)],
     ).withColumn("_c", F.date_trunc(chunk_unit, "_t"))
 
-    # Both inputs are read several times below; materialise them once.
-    inst = inst.persist(StorageLevel.MEMORY_AND_DISK)
-    ev = ev.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        inst = inst.persist(StorageLevel.MEMORY_AND_DISK)
+        ev = ev.persist(StorageLevel.MEMORY_AND_DISK)
     last_chunk = inst.select(F.max("_c")).scalar()
     first_chunks = ev.groupBy("_k").agg(F.min("_c").alias("_first"))
     active = first_chunks.select(
