@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barsignal.params import ACTION_SCORES, LabelParams, SignalParams
+from barsignal.params import ACTION_SCORES, SignalParams
 
 
 def normalise_action(col: Column | str) -> Column:
@@ -23,23 +23,15 @@ def action_score(col: Column | str) -> Column:
     return F.coalesce(expr, F.lit(0)).cast("int")
 
 
-def label_action(r_next: Column | str, params: LabelParams = LabelParams()) -> Column:
-    """Five-class label from a forward return, with right-closed bins."""
-    r = F.col(r_next) if isinstance(r_next, str) else r_next
-    t1, t2 = params.threshold_t1, params.threshold_t2
-    return (
-        F.when(r.isNull(), F.lit(None).cast("string"))
-        .when(r <= -t2, "strong_sell")
-        .when(r <= -t1, "sell")
-        .when(r <= t1, "hold")
-        .when(r <= t2, "buy")
-        .otherwise("strong_buy")
-    )
+def label_action(r_next: Column | str, t1: Column | float, t2: Column | float) -> Column:
+    """Five-class label from a forward return, with right-closed bins at ``-t2``, ``-t1``, ``t1`` and ``t2``.
 
-
-def label_action_dynamic(r_next: Column | str, t1: Column, t2: Column) -> Column:
-    """As :func:`label_action`, with thresholds given as Columns (e.g. scalar subqueries)."""
+    Thresholds may be Columns, such as scalar subqueries. Plain numbers need ``0 < t1 < t2``.
+    """
+    if not isinstance(t1, Column) and not isinstance(t2, Column) and not 0 < t1 < t2:
+        raise ValueError(f"label thresholds need 0 < t1 < t2, got {t1}, {t2}")
     r = F.col(r_next) if isinstance(r_next, str) else r_next
+    t1, t2 = F.lit(t1), F.lit(t2)
     return (
         F.when(r.isNull(), F.lit(None).cast("string"))
         .when(r <= -t2, "strong_sell")
@@ -109,13 +101,3 @@ def stance_confidence(stance: Column | str) -> Column:
 def stance_tone(stance: Column | str) -> Column:
     s = F.col(stance) if isinstance(stance, str) else stance
     return F.when(s == "BULLISH", "positive").when(s == "BEARISH", "negative").otherwise("neutral")
-
-
-def action_tone(action: Column | str) -> Column:
-    """positive for buy / strong_buy, negative for sell / strong_sell, else neutral."""
-    a = F.col(action) if isinstance(action, str) else action
-    return (
-        F.when(a.isin("buy", "strong_buy"), "positive")
-        .when(a.isin("sell", "strong_sell"), "negative")
-        .otherwise("neutral")
-    )

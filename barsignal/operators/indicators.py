@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from barsignal.operators.positions import (
     DEFAULT_BLOCK_ROWS,
-    POS,
     block_window,
     drop_halo,
     time_bucket,
@@ -148,8 +147,3 @@ def feature_frame(
         "bb_width",
         "volume",
     )
-
-
-def warmup_trim(frame_with_pos: DataFrame, params: FeatureParams = FeatureParams()) -> DataFrame:
-    """Drop each series' first ``warmup`` rows (needs ``_pos`` from :func:`series_frame`)."""
-    return frame_with_pos.filter(F.col(POS) > params.longest)

@@ -29,6 +29,9 @@ FEATURE_COLUMNS = (
     "volume",
 )
 
+# Sizes of a forward return beyond which a bar is labelled buy or sell, and strong_buy or strong_sell.
+LABEL_THRESHOLDS = (0.001, 0.003)
+
 # Bar columns of the clean bar table.
 BAR_KEY = ("symbol", "interval", "timestamp")
 PRICE_COLUMNS = ("open", "high", "low", "close", "volume")
@@ -70,20 +73,6 @@ class FeatureParams(NamedTuple):
         return max(self)
 
 
-@dataclass(frozen=True)
-class LabelParams:
-    """Thresholds of the five-class action label on the forward return."""
-
-    threshold_t1: float = 0.001
-    threshold_t2: float = 0.003
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold_t1 < self.threshold_t2):
-            raise ValueError(
-                f"label thresholds need 0 < t1 < t2, got {self.threshold_t1}, {self.threshold_t2}"
-            )
-
-
 @dataclass(frozen=True)
 class SessionParams:
     """Regular trading session, compared by local clock minute (inclusive)."""

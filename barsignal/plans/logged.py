@@ -19,7 +19,7 @@ from barsignal.operators.asof import asof_fill
 from barsignal.operators.metrics import classification_report as report_from_pairs
 from barsignal.operators.metrics import macro_scores
 from barsignal.operators.indicators import SERIES_KEYS, series_frame
-from barsignal.params import LabelParams, SignalParams
+from barsignal.params import LABEL_THRESHOLDS, SignalParams
 from barsignal.plans.market import clean
 from barsignal.sources.predictions import kept_per_bar, newest_per_symbol
 from barsignal.sources.tables import load
@@ -189,11 +189,11 @@ def probability_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("prediction_id", "decoded", "max_prob", agrees.alias("agrees"))
 
 
-def realised_labels(bars_1h_clean: DataFrame, labels: LabelParams = LabelParams()) -> DataFrame:
+def realised_labels(bars_1h_clean: DataFrame, thresholds=LABEL_THRESHOLDS) -> DataFrame:
     """(symbol, timestamp, label) of every clean bar with a forward return."""
     fr = series_frame(bars_1h_clean, SERIES_KEYS).select("symbol", "timestamp", "r_next")
     return fr.filter(F.col("r_next").isNotNull()).select(
-        "symbol", "timestamp", label_action("r_next", labels).alias("label")
+        "symbol", "timestamp", label_action("r_next", *thresholds).alias("label")
     )
 
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsignal.functions.actions import label_action, label_action_dynamic, rule_action
+from barsignal.functions.actions import label_action, rule_action
 from barsignal.functions.timecols import nan_to_null, outside_hours, plus_interval
 from barsignal.operators.indicators import SERIES_KEYS, feature_frame as _feature_frame, series_frame
 from barsignal.operators.positions import POS
 from barsignal.params import (
     BAR_COLUMNS,
     FEATURE_COLUMNS,
+    LABEL_THRESHOLDS,
     PRICE_COLUMNS,
     RETENTION_BARS,
     RETENTION_DEFAULT,
     FeatureParams,
-    LabelParams,
     SessionParams,
 )
 from barsignal.session import folder_key, output_dir, stored
@@ -146,10 +146,10 @@ def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _series(spark, data_dir).select(*SERIES_KEYS, "timestamp", "r_next")
 
 
-def action_labels(spark: SparkSession, data_dir: str, labels: LabelParams = LabelParams()) -> DataFrame:
+def action_labels(spark: SparkSession, data_dir: str, thresholds=LABEL_THRESHOLDS) -> DataFrame:
     """Five-class label of every bar with a forward return."""
     fr = _series(spark, data_dir).select(*SERIES_KEYS, "timestamp", "r_next")
-    return fr.filter(F.col("r_next").isNotNull()).withColumn("action", label_action("r_next", labels))
+    return fr.filter(F.col("r_next").isNotNull()).withColumn("action", label_action("r_next", *thresholds))
 
 
 def warmup_trim(spark: SparkSession, data_dir: str, params: FeatureParams = FeatureParams()) -> DataFrame:
@@ -172,30 +172,19 @@ LABELLED_COLUMNS = (
 )
 
 
-def labelled_rows(
-    bars: DataFrame,
-    params: FeatureParams = FeatureParams(),
-    t1=None,
-    t2=None,
-    labels: LabelParams = LabelParams(),
-) -> DataFrame:
+def labelled_rows(bars: DataFrame, params: FeatureParams = FeatureParams(), thresholds=LABEL_THRESHOLDS) -> DataFrame:
     """Training rows of clean bars of one interval: indicators after warm-up, forward return and
-    label, complete rows only. ``t1`` / ``t2`` may be Columns (e.g. pooled thresholds)."""
+    label, complete rows only."""
     sf = series_frame(bars, SERIES_KEYS, params)
     rows = sf.filter(F.col(POS) > params.longest)
-    if t1 is None:
-        action = label_action("r_next", labels)
-    else:
-        action = label_action_dynamic("r_next", F.lit(t1) if isinstance(t1, float) else t1,
-                                      F.lit(t2) if isinstance(t2, float) else t2)
-    rows = rows.withColumn("action", action)
+    rows = rows.withColumn("action", label_action("r_next", *thresholds))
     return rows.dropna(subset=["r_next", *FEATURE_COLUMNS])
 
 
 def labelled_dataset(spark: SparkSession, data_dir: str, interval: str = "1h",
-                     params: FeatureParams = FeatureParams(), labels: LabelParams = LabelParams()) -> DataFrame:
+                     params: FeatureParams = FeatureParams(), thresholds=LABEL_THRESHOLDS) -> DataFrame:
     bars = clean(spark, data_dir, intervals=[interval])
-    return labelled_rows(bars, params, labels=labels).select(*LABELLED_COLUMNS)
+    return labelled_rows(bars, params, thresholds).select(*LABELLED_COLUMNS)
 
 
 def latest_usable_row(spark: SparkSession, data_dir: str, interval: str = "1h") -> DataFrame:

@@ -18,7 +18,7 @@ from barsignal.plans import market
 from barsignal.plans.logged import rank_by_weight, weighted_rows, with_totals
 from barsignal.plans.modelling import champion_bundle, data_key, train
 from barsignal.plans.scoring import component_rows, scorable_rows, signal_now
-from barsignal.plans.training import pooled
+from barsignal.plans.training import usable_rows, pooled, universe_series
 from barsignal.plans.weights import refresh_weights, universe_quality
 from barsignal.session import output_dir
 from barsignal.sources.bars import write_clean_bars
@@ -35,7 +35,10 @@ def periods(spark: SparkSession, data_dir: str, run: RunParams = RunParams()) ->
 
 def feature_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS drift of each model input feature between the baseline and current periods."""
-    return ks_drift(periods(spark, data_dir), FEATURE_COLUMNS)
+    run = RunParams()
+    series, _ = universe_series(spark, data_dir, run)
+    rows = usable_rows(series, run.features).select("symbol", "timestamp", *FEATURE_COLUMNS)
+    return ks_drift(split_periods(rows, run.reference_ratio), FEATURE_COLUMNS)
 
 
 def top_drifted_features(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -8,25 +8,24 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignal.functions.actions import label_action_dynamic
+from barsignal.functions.actions import label_action
 from barsignal.operators.indicators import SERIES_KEYS, series_frame
 from barsignal.operators.positions import POS
 from barsignal.operators.quantiles import approx_quantiles, exact_quantiles
 from barsignal.operators.splits import baseline_current_split as _bc_split
 from barsignal.operators.splits import chronological_split as _chrono_split
-from barsignal.params import FEATURE_COLUMNS, FeatureParams, LabelParams, RunParams
+from barsignal.params import FEATURE_COLUMNS, LABEL_THRESHOLDS, FeatureParams, RunParams
 from barsignal.plans.market import clean
 from barsignal.sources.tables import load
 from barsignal.sources.weights import universe
 
 POOLED_COLUMNS = ("symbol", "timestamp", *FEATURE_COLUMNS, "r_next", "action")
-DEFAULT_LABELS = LabelParams()
 
 
 def thresholds_from_quantiles(q40, q80, m: int, min_count: int = 10) -> tuple[float, float]:
     """Apply the small-sample fallback and the ``t2 = 2 * t1`` rule."""
     if m < min_count or q40 is None or q80 is None:
-        return DEFAULT_LABELS.threshold_t1, DEFAULT_LABELS.threshold_t2
+        return LABEL_THRESHOLDS
     t1, t2 = float(q40), float(q80)
     if t2 <= t1:
         t2 = 2.0 * t1
@@ -67,6 +66,11 @@ def universe_series(spark: SparkSession, data_dir: str, run: RunParams = RunPara
     return sf, symbols
 
 
+def usable_rows(sf: DataFrame, params: FeatureParams = FeatureParams()) -> DataFrame:
+    """The rows of a series frame after warm-up that have all features and a forward return."""
+    return sf.filter(F.col(POS) > params.longest).dropna(subset=["r_next", *FEATURE_COLUMNS])
+
+
 def pooled_from_series(sf: DataFrame, symbols: list[str], params: FeatureParams = FeatureParams(),
                        t1: float | None = None, t2: float | None = None) -> Pooled:
     if t1 is None:
@@ -75,9 +79,7 @@ def pooled_from_series(sf: DataFrame, symbols: list[str], params: FeatureParams
             raise ValueError("no clean bars for the universe")
     else:
         m = -1
-    rows = sf.filter(F.col(POS) > params.longest).withColumn(
-        "action", label_action_dynamic("r_next", F.lit(t1), F.lit(t2))
-    ).dropna(subset=["r_next", *FEATURE_COLUMNS])
+    rows = usable_rows(sf, params).withColumn("action", label_action("r_next", F.lit(t1), F.lit(t2)))
     return Pooled(rows.select(*POOLED_COLUMNS), t1, t2, m, symbols, sf)
 
 

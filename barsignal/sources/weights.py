@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from barsignal.params import DEFAULT_HOLDINGS
 from barsignal.sources.tables import require_columns
 
 
@@ -54,19 +52,6 @@ def universe(weights: DataFrame, max_symbols: int | None = 10) -> DataFrame:
     )
 
 
-def default_holdings(spark: SparkSession, holdings=DEFAULT_HOLDINGS) -> DataFrame:
-    """The fallback holdings list as a small table: position, symbol, raw weight."""
-    schema = T.StructType(
-        [
-            T.StructField("position", T.IntegerType(), False),
-            T.StructField("symbol", T.StringType(), False),
-            T.StructField("weight", T.DoubleType(), False),
-        ]
-    )
-    rows = [(i + 1, s, float(w)) for i, (s, w) in enumerate(holdings)]
-    return spark.createDataFrame(rows, schema)
-
-
 def read_weights_file(spark: SparkSession, path: str) -> DataFrame:
     """A ``symbol, weight`` CSV weights file as the weights table: line_no follows file order.
 

@@ -6,11 +6,11 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from barsignal.operators.asof import asof_fill
 from barsignal.operators.indicators import feature_frame, series_frame
 from barsignal.operators.quantiles import exact_quantiles
-from barsignal.params import LabelParams
 from barsignal.plans.market import labelled_rows
 from barsignal.sources.bars import clean_bars
 
@@ -91,8 +91,10 @@ def test_label_bins_are_right_closed(spark):
     from barsignal.functions.actions import label_action
 
     vals = [(-0.003,), (-0.001,), (0.001,), (0.003,), (0.0031,)]
-    got = [r[0] for r in spark.createDataFrame(vals, "r double").select(label_action("r", LabelParams())).collect()]
+    got = [r[0] for r in spark.createDataFrame(vals, "r double").select(label_action("r", 0.001, 0.003)).collect()]
     assert got == ["strong_sell", "sell", "hold", "buy", "strong_buy"]
+    with pytest.raises(ValueError):
+        label_action("r", 0.003, 0.001)
 
 
 def test_zero_nan_null_close_do_not_fail(spark):
