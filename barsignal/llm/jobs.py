@@ -65,9 +65,9 @@ def training_labels(labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, from a model fitted to the labels that are not held out."""
     docs = load(spark, data_dir, "documents")
-    model = quality.fit_quality(docs, training_labels(load(spark, data_dir, "labels")))
+    score = quality.learnt_quality(docs, training_labels(load(spark, data_dir, "labels")))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 

@@ -49,6 +49,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return out
 
 
+class NoTrustedTextError(ValueError):
+    """No document is labelled as good, so there is nothing to learn from."""
+
+
 @dataclass
 class QualityModel:
     mean: np.ndarray
@@ -96,7 +100,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) ->
     Trusted texts are those labelled 1; the unlabelled ones are drawn from all documents. The class
     prior is the share of 1 among all labels. Each kind is a sample of at most ``most`` rows,
     chosen by a hash of ``doc_id``. Null labels and ids without a document are ignored. Raises
-    ValueError if there is no trusted text.
+    :class:`NoTrustedTextError` if there is no trusted text.
     """
     labels = labels.where("quality is not null")
     prior = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
@@ -121,7 +125,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) ->
         for kind in (True, False)
     )
     if not len(good):
-        raise ValueError("no document is labelled as good")
+        raise NoTrustedTextError("no document is labelled as good")
     return fit_nonnegative_risk(good, unlabelled, prior)
 
 
@@ -134,3 +138,14 @@ def quality_score(model: QualityModel, text: Column) -> Column:
         return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return scores(text)
+
+
+def learnt_quality(docs: DataFrame, labels: DataFrame) -> Column:
+    """Score of ``text`` by a model fitted to ``docs`` and ``labels``.
+
+    Without a trusted text, as in an empty table, nothing speaks against any text and all score 1.
+    """
+    try:
+        return quality_score(fit_quality(docs, labels), F.col("text"))
+    except NoTrustedTextError:
+        return F.lit(1.0)
