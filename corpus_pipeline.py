@@ -15,9 +15,8 @@ from barsignal.sources.tables import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below 0.7."""
-    model = quality.fit_quality(docs, training_labels(load(spark, sf_dir, "labels")))
-    return docs.where(quality.quality_score(model, F.col("text")) >= GOOD)
+    """Drop documents that the quality classifier scores below 0.7; without a trusted text all stay."""
+    return docs.where(quality.learnt_quality(docs, training_labels(load(spark, sf_dir, "labels"))) >= GOOD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
