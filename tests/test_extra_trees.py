@@ -63,3 +63,23 @@ def test_a_seed_gives_the_same_trees_however_rows_are_stored(spark, data, fitted
     assert np.array_equal(back[0].threshold, again[0].threshold)
     other, _ = extra_trees.fit_groups(data[0], CLASSES, trees=6, seed=2)
     assert not np.array_equal(other[0].threshold[:6], again[0].threshold[:6])
+
+
+def test_a_random_forest_draws_rows_and_tries_many_thresholds(data, monkeypatch):
+    monkeypatch.setattr(extra_trees, "BRANCH_ROWS", 120)
+    rows, x, label = data[0].repartition(3).persist(), *data[1:]
+    groups, weights = extra_trees.fit_groups(rows, CLASSES, trees=6, seed=2, forest=True)
+    drawn = groups[0].counts[:6].sum(1)
+    assert len(set(drawn)) > 1 and (abs(drawn - len(x)) < 5 * len(x) ** 0.5).all()
+    assert (extra_trees.class_shares(groups, weights, x).argmax(1) == label).mean() > 0.98
+    # Trees that may try the input that decides the label split it at the best threshold at once.
+    root = groups[0].feature[:6] == 0
+    assert root.any() and (abs(groups[0].threshold[:6][root] - 0.3) < 0.1).all()
+    again, _ = extra_trees.fit_groups(rows, CLASSES, trees=6, seed=2, forest=True)
+    assert np.array_equal(again[0].threshold, groups[0].threshold)
+
+
+def test_rows_are_drawn_once_on_average():
+    times = extra_trees.times_drawn(np.arange(20_000), 3, [1, 0])
+    assert np.allclose(times.mean(1), 1, atol=0.03) and np.allclose((times == 0).mean(1), np.exp(-1), atol=0.02)
+    assert abs(np.corrcoef(times)[0, 1]) < 0.03
