@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignal.functions.actions import action_score, index_signal, label_action, normalise_action
-from barsignal.models.bundle import decode, feature_array
+from barsignal.models.bundle import decode, with_sparse_features
 from barsignal.models.candidates import CandidateSettings, fit_candidate, label_index, settings_for
 from barsignal.operators.indicators import SERIES_KEYS, series_frame
 from barsignal.operators.metrics import macro_scores
@@ -92,7 +91,7 @@ def walk_forward_scores(rows: DataFrame, blocks: int, candidate: str, settings:
         t1, t2, _ = label_thresholds(past)
         vocabulary = vocabulary_of(past)
         label = label_action("r_next", F.lit(t1), F.lit(t2))
-        inputs = lambda part: part.withColumn("label", label).withColumn("features", array_to_vector(feature_array(vocabulary)))
+        inputs = lambda part: with_sparse_features(part.withColumn("label", label), vocabulary)
         train = inputs(past).select("features", label_index("label")).persist()
         model = fit_candidate(candidate, train, settings)
         train.unpersist()

@@ -85,3 +85,17 @@ def test_gate_limits(spark):
     assert gate_row(report(10, 0.20)).first()["passed"] is True
     assert gate_row(report(11, 0.20)).first()["passed"] is False
     assert gate_row(report(0, 0.19)).first()["passed"] is False
+
+
+def test_sparse_inputs_equal_the_arrays_and_take_no_room_for_other_symbols(spark):
+    from barsignal.models.bundle import feature_array, with_sparse_features
+    from barsignal.params import FEATURE_COLUMNS
+
+    vocabulary = [f"S{i:04}" for i in range(3000)]
+    df = spark.createDataFrame([dict({c: 1.5 for c in FEATURE_COLUMNS}, symbol=s) for s in ("S0000", "S2999", "NEW")])
+    for row in with_sparse_features(df, vocabulary).select("symbol", "features").collect():
+        assert len(row.features) == len(FEATURE_COLUMNS) + 3000 and len(row.features.indices) <= len(FEATURE_COLUMNS) + 1
+        short = [row.symbol] if row.symbol in vocabulary else []
+        want = df.where(F.col("symbol") == row.symbol).select(feature_array(short)).first()[0]
+        assert [v for v in row.features.toArray() if v] == want
+        assert not short or row.features[len(FEATURE_COLUMNS) + vocabulary.index(row.symbol)] == 1.0
