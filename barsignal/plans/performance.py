@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsignal.functions.actions import action_score, index_signal, label_action, normalise_action
 from barsignal.models.bundle import decode, with_sparse_features
-from barsignal.models.candidates import CandidateSettings, fit_candidate, label_index, settings_for
+from barsignal.models.candidates import CandidateSettings, fit_candidate, label_index
 from barsignal.operators.indicators import SERIES_KEYS, series_frame
 from barsignal.operators.metrics import macro_scores
 from barsignal.operators.positions import POS, time_bucket
@@ -118,7 +118,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, blocks: int = 5, c
     bars = clean(spark, data_dir, intervals=["1h"]).join(weights.select("symbol"), "symbol", "left_semi")
     series = series_frame(bars, SERIES_KEYS).where(F.col(POS) > FeatureParams().longest)
     rows = series.dropna(subset=["r_next", *FEATURE_COLUMNS]).select("symbol", "timestamp", "next_timestamp", "r_next", *FEATURE_COLUMNS)
-    scored = walk_forward_scores(rows, blocks, candidate, settings or settings_for(spark))
+    scored = walk_forward_scores(rows, blocks, candidate, settings or CandidateSettings())
     quality = macro_scores(scored.withColumnRenamed("action", "prediction"), group_cols=["block"])
     write_report(quality, output_dir(spark, "reports", folder_key(data_dir), "walk_forward"))
     return backtest_series(bars, weights, scored, with_predictions=False)
