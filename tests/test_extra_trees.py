@@ -83,3 +83,15 @@ def test_rows_are_drawn_once_on_average():
     times = extra_trees.times_drawn(np.arange(20_000), 3, [1, 0])
     assert np.allclose(times.mean(1), 1, atol=0.03) and np.allclose((times == 0).mean(1), np.exp(-1), atol=0.02)
     assert abs(np.corrcoef(times)[0, 1]) < 0.03
+
+
+def test_saved_records_hold_few_nodes(spark, fitted, tmp_path, monkeypatch):
+    monkeypatch.setattr(extra_trees, "SAVED_NODES", 7)
+    groups, weights = fitted
+    path = str(tmp_path / "trees")
+    extra_trees.save_groups(spark, groups * 2, weights, path)
+    assert max(len(row.feature) for row in spark.read.parquet(path).collect()) == 7 * 4
+    back, same_weights = extra_trees.load_groups(spark, path)
+    assert len(back) == 2 * len(groups) and np.array_equal(same_weights, weights)
+    for name in ("roots", "feature", "threshold", "left", "counts"):
+        assert np.array_equal(getattr(back[1], name), getattr(groups[0], name))
