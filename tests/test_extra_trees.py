@@ -95,3 +95,12 @@ def test_saved_records_hold_few_nodes(spark, fitted, tmp_path, monkeypatch):
     assert len(back) == 2 * len(groups) and np.array_equal(same_weights, weights)
     for name in ("roots", "feature", "threshold", "left", "counts"):
         assert np.array_equal(getattr(back[1], name), getattr(groups[0], name))
+
+
+def test_forests_pass_through_the_heap_one_group_at_a_time(spark, fitted, tmp_path, monkeypatch):
+    sent, create = [], type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda self, rows, *a, **b: sent.append(rows) or create(self, rows, *a, **b))
+    groups, weights = fitted
+    extra_trees.save_groups(spark, groups * 3, weights, str(tmp_path / "trees"))
+    assert [{row[0] for row in rows} for rows in sent] == [{0}, {1}, {2}]
+    assert len(extra_trees.load_groups(spark, str(tmp_path / "trees"))[0]) == 3 * len(groups)
